@@ -34,7 +34,7 @@ def pr_curve(scored: DataFrame, group_cols: list[str], score: str = "risk", labe
     y = F.col(label)
     points = scored.groupBy(*group_cols, F.col(score).alias("threshold")).agg(
         F.count_if(y == 1).cast("bigint").alias("pos"), F.count_if(y == 0).cast("bigint").alias("neg"))
-    cum = positions(points, group_cols, [F.col("threshold").desc()], position="_p", sums=("pos", "neg"),
+    cum = positions(points, group_cols, [F.col("threshold").desc()], position="_pt", sums=("pos", "neg"),
                     hot_rows=hot_rows)
     totals = points.groupBy(*group_cols).agg(F.sum("pos").alias("_P"))
     out = cum.join(totals, group_cols, "inner")
@@ -118,12 +118,18 @@ def classification_report(counts: DataFrame, group_cols: list[str]) -> DataFrame
     def wavg(a, b):
         return ratio_or_zero(a * s0 + b * s1, n)
 
+    def row(name, p, r, f, support):
+        return F.struct(F.lit(name).alias("row_label"), p.cast("double").alias("precision"),
+                        r.cast("double").alias("recall"), f.cast("double").alias("f1"),
+                        support.cast("bigint").alias("support"))
+
+    none = F.lit(None).cast("double")
     rows = F.array(
-        F.struct(F.lit("0").alias("row_label"), p0.alias("precision"), r0.alias("recall"), f1_0.alias("f1"), s0.alias("support")),
-        F.struct(F.lit("1"), p1, r1, f1_1, s1),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"), ratio_or_zero(tp + tn, n), n),
-        F.struct(F.lit("macro avg"), (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n),
-        F.struct(F.lit("weighted avg"), wavg(p0, p1), wavg(r0, r1), wavg(f1_0, f1_1), n),
+        row("0", p0, r0, f1_0, s0),
+        row("1", p1, r1, f1_1, s1),
+        row("accuracy", none, none, ratio_or_zero(tp + tn, n), n),
+        row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, n),
+        row("weighted avg", wavg(p0, p1), wavg(r0, r1), wavg(f1_0, f1_1), n),
     )
     return counts.select(*group_cols, F.explode(rows).alias("r")).select(
         *group_cols, "r.row_label", "r.precision", "r.recall", "r.f1", F.col("r.support").cast("bigint").alias("support"))

@@ -59,6 +59,8 @@ def odd_dir() -> str:
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (list, tuple)):
