@@ -3,12 +3,15 @@
 Jobs read two locations from the session: ``spark.checkpoint.dir`` (a folder
 shared by the cluster, where lineage is cut) and ``spark.prognos.store.dir``
 (where stored stages, models and metrics live; defaults to a ``prognos-store``
-folder next to the checkpoints).
+folder inside the checkpoint folder).  Only a local-mode session that names
+neither gets folders of its own under the machine's temporary directory.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +36,14 @@ def build_session(master: str | None = None, app_name: str = "prognos", **conf:
     return b.getOrCreate()
 
 
+def _local_root(spark: SparkSession) -> str | None:
+    if not spark.sparkContext.master.startswith("local"):
+        return None
+    root = os.path.join(tempfile.gettempdir(), f"prognos-{os.getuid()}")
+    os.makedirs(root, exist_ok=True)
+    return root
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, registered with the SparkContext."""
     sc = spark.sparkContext
@@ -41,9 +52,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder shared by all executors"
-        )
+        local = _local_root(spark)
+        if local is None:
+            raise RuntimeError("spark.checkpoint.dir is not set: name a folder shared by all executors")
+        configured = os.path.join(local, "checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -52,7 +64,7 @@ def store_dir(spark: SparkSession, source_dir: str | None = None) -> str:
     """Folder for stored stages; one sub-folder per source folder when given."""
     root = spark.conf.get(STORE_CONF, None)
     if not root:
-        base = spark.conf.get("spark.checkpoint.dir", None)
+        base = spark.conf.get("spark.checkpoint.dir", None) or _local_root(spark)
         if not base:
             raise RuntimeError(f"set {STORE_CONF} or spark.checkpoint.dir to a shared folder")
         root = base.rstrip("/") + "/prognos-store"

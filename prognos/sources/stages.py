@@ -70,3 +70,9 @@ def table_scan(spark: SparkSession, target: str, columns: list[str] | None = Non
 
 def stage_exists(spark: SparkSession, target: str) -> bool:
     return latest_version(spark, target) is not None
+
+
+def mark_committed(spark: SparkSession, version_path: str) -> None:
+    """Marks a version folder written by several writers as complete."""
+    p, fs = _fs(spark, f"{version_path.rstrip('/')}/_SUCCESS")
+    fs.create(p, False).close()
