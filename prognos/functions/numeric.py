@@ -6,6 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def nan_to_null_sql(c: str, cast: str | None = None) -> str:
+    """SQL text: the column (optionally cast) with NaN as NULL."""
+    v = f"CAST(`{c}` AS {cast})" if cast else f"`{c}`"
+    return f"CASE WHEN isnan({v}) THEN NULL ELSE {v} END"
+
+
+def missing_sql(c: str, numeric: bool) -> str:
+    """SQL text: true when the value is NULL (or NaN, for floating columns)."""
+    return f"(`{c}` IS NULL OR isnan(`{c}`))" if numeric else f"(`{c}` IS NULL)"
+
+
 def nan_to_null(c: Column | str) -> Column:
     """One notion of missing: NaN becomes NULL."""
     col = F.col(c) if isinstance(c, str) else c

@@ -10,7 +10,6 @@ its own projection before the shape expressions use it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from prognos.functions import histogram as H
 from prognos.operators.ordering import DEFAULT_HOT_ROWS
@@ -29,25 +28,21 @@ def _tot_col(g: str) -> str:
 def with_divisors(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Bins zero-filled in place, plus ``_hist_t_<g>`` totals and ``_hist_d_<g>`` divisors."""
     bins = set(spec.bins)
-    zero = df.select(*[H.zeroed(c).alias(c) if c in bins else F.col(c) for c in df.columns])
-    tot = zero.select("*", *[H.total(spec.bin_columns(g)).alias(_tot_col(g)) for g in spec.histograms])
-    return tot.select("*", *[H.divisor(F.col(_tot_col(g))).alias(_div_col(g)) for g in spec.histograms])
-
-
-def _helpers(spec: PanelSpec) -> list[str]:
-    return [_tot_col(g) for g in spec.histograms] + [_div_col(g) for g in spec.histograms]
+    zero = df.selectExpr(*[f"{H.zeroed(c)} AS `{c}`" if c in bins else f"`{c}`" for c in df.columns])
+    tot = zero.selectExpr("*", *[f"{H.total(spec.bin_columns(g))} AS `{_tot_col(g)}`" for g in spec.histograms])
+    return tot.selectExpr("*", *[f"{H.divisor(_tot_col(g))} AS `{_div_col(g)}`" for g in spec.histograms])
 
 
 def _long(df: DataFrame, spec: PanelSpec, build, fields: list[str], prepare: bool = True) -> DataFrame:
-    """One row per (row, histogram) with the struct fields produced by ``build(group, cols)``."""
+    """One row per (row, histogram) with the fields produced by ``build(group, cols)`` (SQL text)."""
     src = with_divisors(df.select(spec.entity, spec.time, *spec.bins), spec) if prepare else df
     per_group = []
     for g in spec.histograms:
         values = build(g, spec.bin_columns(g))
-        per_group.append(F.struct(F.lit(g[1:] if g.startswith("s") else g).alias("hist"),
-                                  *[v.alias(f) for v, f in zip(values, fields)]))
-    return src.select(spec.entity, spec.time, F.explode(F.array(*per_group)).alias("h")).select(
-        spec.entity, spec.time, "h.hist", *[f"h.{f}" for f in fields])
+        name = g[1:] if g.startswith("s") else g
+        per_group.append("named_struct('hist', '" + name + "', "
+                         + ", ".join(f"'{f}', {v}" for v, f in zip(values, fields)) + ")")
+    return src.selectExpr(f"`{spec.entity}`", f"`{spec.time}`", f"inline(array({', '.join(per_group)}))")
 
 
 def histogram_pack(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -57,15 +52,15 @@ def histogram_pack(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
 
 def histogram_normalize(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Raw total and shares of each histogram (an empty histogram keeps zero shares)."""
-    return _long(df, spec, lambda g, cols: [F.col(_tot_col(g)), H.shares(cols, F.col(_div_col(g)))], ["total", "p"])
+    return _long(df, spec, lambda g, cols: [f"`{_tot_col(g)}`", H.shares(cols, _div_col(g))], ["total", "p"])
 
 
 def histogram_mean_index(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    return _long(df, spec, lambda g, cols: [H.mean_index(cols, F.col(_div_col(g)))], ["mean_index"])
+    return _long(df, spec, lambda g, cols: [H.mean_index(cols, _div_col(g))], ["mean_index"])
 
 
 def histogram_entropy(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, eps: float = H.ENTROPY_EPS) -> DataFrame:
-    return _long(df, spec, lambda g, cols: [H.entropy(cols, F.col(_div_col(g)), eps)], ["entropy"])
+    return _long(df, spec, lambda g, cols: [H.entropy(cols, _div_col(g), eps)], ["entropy"])
 
 
 def histogram_max_bin(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -82,17 +77,17 @@ def histogram_shape(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     prepared = with_divisors(df, spec)
     exprs = {}
     for g in spec.histograms:
-        cols, d = spec.bin_columns(g), F.col(_div_col(g))
+        cols, d = spec.bin_columns(g), _div_col(g)
         exprs[f"{g}_mean_index"] = H.mean_index(cols, d)
         exprs[f"{g}_entropy"] = H.entropy(cols, d)
         exprs[f"{g}_max_bin"] = H.max_bin(cols)
-    return prepared.select(*df.columns, *[exprs[n].alias(n) for n in shape_names(spec)])
+    return prepared.selectExpr(*[f"`{c}`" for c in df.columns], *[f"{exprs[n]} AS `{n}`" for n in shape_names(spec)])
 
 
 def with_mean_index(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     prepared = with_divisors(df, spec)
-    return prepared.select(*df.columns, *[
-        H.mean_index(spec.bin_columns(g), F.col(_div_col(g))).alias(f"{g}_mean_index") for g in spec.histograms])
+    return prepared.selectExpr(*[f"`{c}`" for c in df.columns], *[
+        f"{H.mean_index(spec.bin_columns(g), _div_col(g))} AS `{g}_mean_index`" for g in spec.histograms])
 
 
 def histogram_drift(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC, n: int = 5,

@@ -10,24 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prognos.functions.numeric import is_missing, nan_to_null
+from prognos.functions.numeric import missing_sql, nan_to_null_sql
 from prognos.operators.ordering import DEFAULT_HOT_ROWS, distributed_positions, hot_groups, split_hot
 from prognos.spec import DEFAULT_SPEC, PanelSpec
 
 
+def _is_float(df: DataFrame, c: str) -> bool:
+    return dict(df.dtypes)[c] in ("double", "float")
+
+
 def missing_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Long table (position, column_name, missing) of NULL-or-NaN counts, one aggregation."""
-    aggs = []
-    for c in columns:
-        is_num = dict(df.dtypes)[c] in ("double", "float")
-        cond = is_missing(c) if is_num else F.col(c).isNull()
-        aggs.append(F.count_if(cond).alias(c))
-    wide = df.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("missing"))
-        for i, c in enumerate(columns)
-    ])).alias("m")
-    return wide.select(stacked).select("m.*")
+    wide = df.agg(*[F.expr(f"count_if({missing_sql(c, _is_float(df, c))}) AS `m{i}`") for i, c in enumerate(columns)])
+    stacked = "inline(array(" + ", ".join(
+        f"named_struct('position', {i}, 'column_name', '{c}', 'missing', `m{i}`)" for i, c in enumerate(columns)) + "))"
+    return wide.selectExpr(stacked)
 
 
 def null_audit(df: DataFrame, top: int = 10) -> DataFrame:
@@ -81,28 +78,29 @@ def impute_group_median(df: DataFrame, entity: str = DEFAULT_SPEC.entity, cols:
     reported a column keeps NULL there.  Columns keep their position.
     """
     cols = list(cols or DEFAULT_SPEC.counters)
-    clean = df.select(*[nan_to_null(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+    targets = set(cols)
+    clean = df.selectExpr(*[f"{nan_to_null_sql(c)} AS `{c}`" if c in targets else f"`{c}`" for c in df.columns])
     keys = hot_groups(clean, [entity], hot_rows) if hot is None else hot
     normal, hot_part = split_hot(clean, [entity], keys)
-    whole = Window.partitionBy(entity)
-    filled = normal.select(*[
-        F.coalesce(F.col(c), F.median(c).over(whole)).alias(c) if c in cols else F.col(c) for c in df.columns
+    filled = normal.selectExpr(*[
+        f"coalesce(`{c}`, median(`{c}`) OVER (PARTITION BY `{entity}`)) AS `{c}`" if c in targets else f"`{c}`"
+        for c in df.columns
     ])
     if hot_part is None:
         return filled
-    meds = _median_of_hot(hot_part, entity, cols).select(entity, *[F.col(c).alias(f"_med_{c}") for c in cols])
+    meds = _median_of_hot(hot_part, entity, cols).selectExpr(f"`{entity}`", *[f"`{c}` AS `_med_{c}`" for c in cols])
     # One row per hot entity: bounded by rows / hot_rows.
-    hot_filled = hot_part.join(F.broadcast(meds), entity, "left").select(*[
-        F.coalesce(F.col(c), F.col(f"_med_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns
+    hot_filled = hot_part.join(F.broadcast(meds), entity, "left").selectExpr(*[
+        f"coalesce(`{c}`, `_med_{c}`) AS `{c}`" if c in targets else f"`{c}`" for c in df.columns
     ])
     return filled.unionByName(hot_filled)
 
 
 def impute_zero(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Fills missing values of ``cols`` (histogram bins by default) with 0."""
-    cols = set(cols or DEFAULT_SPEC.bins)
-    return df.select(*[
-        F.coalesce(nan_to_null(c), F.lit(0.0)).alias(c) if c in cols else F.col(c) for c in df.columns
+    targets = set(cols or DEFAULT_SPEC.bins)
+    return df.selectExpr(*[
+        f"coalesce({nan_to_null_sql(c)}, 0.0) AS `{c}`" if c in targets else f"`{c}`" for c in df.columns
     ])
 
 
@@ -119,24 +117,17 @@ def completeness_audit(df: DataFrame, columns: list[str], entity: str = DEFAULT_
     Two-level aggregation (per entity, then overall) instead of one distinct
     count per column.
     """
-    types = dict(df.dtypes)
-    flag = {c: (is_missing(c) if types[c] in ("double", "float") else F.col(c).isNull()) for c in columns}
     per_entity = df.groupBy(F.col(entity).alias("_entity")).agg(
-        *[F.count_if(flag[c]).alias(f"m{i}") for i, c in enumerate(columns)]
+        *[F.expr(f"count_if({missing_sql(c, _is_float(df, c))}) AS `m{i}`") for i, c in enumerate(columns)]
     )
     overall = per_entity.agg(*[
-        agg for i, _ in enumerate(columns)
-        for agg in (F.sum(f"m{i}").alias(f"t{i}"),
-                    F.count_if((F.col(f"m{i}") > 0) & F.col("_entity").isNotNull()).alias(f"v{i}"))
+        F.expr(e) for i, _ in enumerate(columns)
+        for e in (f"sum(`m{i}`) AS `t{i}`", f"count_if(`m{i}` > 0 AND `_entity` IS NOT NULL) AS `v{i}`")
     ])
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"),
-                 F.coalesce(F.col(f"t{i}"), F.lit(0)).cast("bigint").alias("missing"),
-                 F.col(f"v{i}").cast("bigint").alias("vehicles"))
-        for i, c in enumerate(columns)
-    ])).alias("m")
-    return (overall.select(stacked).select("m.*").filter(F.col("missing") > 0)
-            .select("column_name", "missing", "vehicles"))
+    stacked = "inline(array(" + ", ".join(
+        f"named_struct('position', {i}, 'column_name', '{c}', 'missing', CAST(coalesce(`t{i}`, 0) AS BIGINT), "
+        f"'vehicles', CAST(`v{i}` AS BIGINT))" for i, c in enumerate(columns)) + "))"
+    return overall.selectExpr(stacked).filter(F.col("missing") > 0).select("column_name", "missing", "vehicles")
 
 
 class IncompleteDataError(ValueError):

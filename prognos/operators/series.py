@@ -3,26 +3,45 @@
 Rows of a truck are ordered by time and then by tie-break columns.  A rolling
 statistic covers the row and the ``n - 1`` rows before it and is NULL unless all
 ``n`` rows exist and hold a value; a delta is the change since the previous
-row.  Ordinary trucks use one window pass (a single shuffle on the truck key).
-Trucks with more than ``hot_rows`` readouts are numbered by a distributed sort,
-cut into blocks of ``block_rows`` consecutive readouts, and each block also
-receives the last ``n - 1`` rows of the block before it, so frames that cross
-a block edge are still complete and no truck sits in a single task.
+row.  Ordinary trucks use one window pass (a single shuffle on the truck key;
+every statistic shares it).  Trucks with more than ``hot_rows`` readouts are
+numbered by a distributed sort, cut into blocks of ``block_rows`` consecutive
+readouts, and each block also receives the last ``n - 1`` rows of the block
+before it, so frames that cross a block edge are still complete and no truck
+sits in a single task.
+
+Window expressions are handed to Spark as SQL text in one projection.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prognos.operators.ordering import (
-    DEFAULT_HOT_ROWS, distributed_positions, hot_groups, positions, split_hot,
-)
+from prognos.operators.ordering import DEFAULT_HOT_ROWS, distributed_positions, hot_groups, positions, split_hot
 from prognos.spec import DEFAULT_SPEC, PanelSpec
 
 
+@dataclass(frozen=True)
+class Key:
+    """One sort key."""
+
+    column: str
+    descending: bool = False
+    nulls_first: bool = True
+
+    def sql(self) -> str:
+        return f"`{self.column}` {'DESC' if self.descending else 'ASC'} NULLS {'FIRST' if self.nulls_first else 'LAST'}"
+
+    def col(self) -> Column:
+        c = F.col(self.column)
+        if self.descending:
+            return c.desc_nulls_first() if self.nulls_first else c.desc_nulls_last()
+        return c.asc_nulls_first() if self.nulls_first else c.asc_nulls_last()
+
+
 @dataclass(frozen=True)
 class Rolling:
     """Which statistics to derive for one column."""
@@ -40,21 +59,23 @@ def _stat_columns(items: list[Rolling]) -> list[str]:
     return names
 
 
-def _stat_exprs(items: list[Rolling], ordered, frame, n: int) -> dict[str, Column]:
-    out: dict[str, Column] = {}
+def _stat_sql(items: list[Rolling], partition: str, order: str, n: int) -> dict[str, str]:
+    frame = f"(PARTITION BY {partition} ORDER BY {order} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    ordered = f"(PARTITION BY {partition} ORDER BY {order})"
+    out: dict[str, str] = {}
     for r in items:
-        c = F.col(r.column)
-        full = F.count(c).over(frame) == n
+        c = f"`{r.column}`"
+        full = f"count({c}) OVER {frame} = {n}"
         if r.mean:
-            out[f"{r.column}_rolling_mean"] = F.when(full, F.avg(c).over(frame))
+            out[f"{r.column}_rolling_mean"] = f"CASE WHEN {full} THEN avg({c}) OVER {frame} END"
         if r.std:
-            out[f"{r.column}_rolling_std"] = F.when(full, F.stddev_samp(c).over(frame))
+            out[f"{r.column}_rolling_std"] = f"CASE WHEN {full} THEN stddev_samp({c}) OVER {frame} END"
         if r.delta:
-            out[f"{r.column}_delta"] = c - F.lag(c, 1).over(ordered)
+            out[f"{r.column}_delta"] = f"{c} - lag({c}, 1) OVER {ordered}"
     return out
 
 
-def rolling_frame(df: DataFrame, items: list[Rolling], order: list[Column | str], n: int = 5,
+def rolling_frame(df: DataFrame, items: list[Rolling], order: list[Key], n: int = 5,
                   entity: str = DEFAULT_SPEC.entity, time: str = DEFAULT_SPEC.time,
                   totals: bool = False, keep: list[str] | None = None,
                   hot_rows: int = DEFAULT_HOT_ROWS, block_rows: int | None = None,
@@ -71,26 +92,24 @@ def rolling_frame(df: DataFrame, items: list[Rolling], order: list[Column | str]
     keys = hot_groups(df, [entity], hot_rows) if hot is None else hot
     normal, hot_part = split_hot(df, [entity], keys)
 
-    ordered = Window.partitionBy(entity).orderBy(*order)
-    frame = ordered.rowsBetween(-(n - 1), Window.currentRow)
-    exprs = _stat_exprs(items, ordered, frame, n)
-    whole = Window.partitionBy(entity)
-    tot = {"readout_count": F.count(time).over(whole), "mean_time_step": F.avg(time).over(whole)}
-    out = normal.select(*keep, *[exprs[s].alias(s) for s in stat_names], *[tot[t].alias(t) for t in total_names])
+    part = f"`{entity}`"
+    exprs = _stat_sql(items, part, ", ".join(k.sql() for k in order), n)
+    tot = {"readout_count": f"count(`{time}`) OVER (PARTITION BY {part})",
+           "mean_time_step": f"avg(`{time}`) OVER (PARTITION BY {part})"}
+    out = normal.selectExpr(*[f"`{c}`" for c in keep], *[f"{exprs[s]} AS `{s}`" for s in stat_names],
+                            *[f"{tot[t]} AS `{t}`" for t in total_names])
     if hot_part is None:
         return out
 
     b = block_rows or hot_rows
-    sort_cols = [c if isinstance(c, Column) else F.col(c) for c in order]
-    numbered = distributed_positions(hot_part, [entity], sort_cols, position="_pos")
+    numbered = distributed_positions(hot_part, [entity], [k.col() for k in order], position="_pos")
     numbered = numbered.withColumn("_block", F.floor(F.col("_pos") / b)).withColumn("_halo", F.lit(False))
     halo = (numbered.filter(F.col("_pos") % b >= b - (n - 1))
             .withColumn("_block", F.col("_block") + 1).withColumn("_halo", F.lit(True)))
     framed = numbered.unionByName(halo)
-    h_ordered = Window.partitionBy(entity, "_block").orderBy("_pos")
-    h_frame = h_ordered.rowsBetween(-(n - 1), Window.currentRow)
-    h_exprs = _stat_exprs(items, h_ordered, h_frame, n)
-    hot_out = framed.select(*keep, "_halo", *[h_exprs[s].alias(s) for s in stat_names]).filter(~F.col("_halo")).drop("_halo")
+    h_exprs = _stat_sql(items, f"{part}, `_block`", "`_pos`", n)
+    hot_out = framed.selectExpr(*[f"`{c}`" for c in keep], "`_halo`",
+                                *[f"{h_exprs[s]} AS `{s}`" for s in stat_names]).filter(~F.col("_halo")).drop("_halo")
     if totals:
         agg = (hot_part.groupBy(entity)
                .agg(F.count(time).alias("readout_count"), F.avg(time).alias("mean_time_step")))
@@ -99,9 +118,9 @@ def rolling_frame(df: DataFrame, items: list[Rolling], order: list[Column | str]
     return out.unionByName(hot_out.select(*keep, *stat_names, *total_names))
 
 
-def raw_order(spec: PanelSpec = DEFAULT_SPEC) -> list[Column]:
+def raw_order(spec: PanelSpec = DEFAULT_SPEC) -> list[Key]:
     """Time, then every sensor in file order, ascending, NULL first."""
-    return [F.col(spec.time).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in spec.sensors]
+    return [Key(spec.time)] + [Key(c) for c in spec.sensors]
 
 
 def counter_windows(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, n: int = 5, mean: bool = True,
@@ -151,9 +170,3 @@ def order_series(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows: int =
     numbered = positions(df.select(spec.entity, spec.time), [spec.entity], [F.col(spec.time)],
                          position="readout_no", hot_rows=hot_rows, hot=hot)
     return numbered.select(spec.entity, spec.time, "readout_no")
-
-
-__all__ = [
-    "Rolling", "rolling_frame", "raw_order", "counter_windows", "rolling_mean", "rolling_std",
-    "counter_delta", "counter_features", "readout_count", "mean_time_step", "order_series",
-]

@@ -116,9 +116,9 @@ w AS (
          CASE WHEN count(usage) OVER fr = 5 THEN stddev_samp(usage) OVER fr END AS rolling_std,
          usage - lag(usage) OVER o AS delta,
          count(*) OVER (PARTITION BY vehicle_id) AS readouts,
-         row_number() OVER (PARTITION BY vehicle_id ORDER BY time_step DESC, usage DESC NULLS LAST) AS rn
+         row_number() OVER o AS rn
   FROM f
   WINDOW o AS (PARTITION BY vehicle_id ORDER BY time_step, usage NULLS FIRST),
          fr AS (PARTITION BY vehicle_id ORDER BY time_step, usage NULLS FIRST ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
-SELECT vehicle_id, time_step, usage, rolling_mean, rolling_std, delta, readouts FROM w WHERE rn = 1
+SELECT vehicle_id, time_step, usage, rolling_mean, rolling_std, delta, readouts FROM w WHERE rn = readouts
 """

@@ -9,10 +9,9 @@ with a header and the same declared schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from prognos.functions.numeric import nan_to_null
+from prognos.functions.numeric import nan_to_null_sql
 from prognos.spec import SENSORS
 
 READOUTS_SCHEMA = T.StructType(
@@ -78,8 +77,8 @@ def table_path(source_dir: str, name: str) -> str:
 
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Turns NaN into NULL in every double column; other columns pass through."""
-    return df.select(*[
-        nan_to_null(f.name).alias(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
+    return df.selectExpr(*[
+        f"{nan_to_null_sql(f.name)} AS `{f.name}`" if isinstance(f.dataType, T.DoubleType) else f"`{f.name}`"
         for f in df.schema.fields
     ])
 
@@ -96,8 +95,18 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
         raw = spark.read.schema(schema).option("header", True).csv(f"{source_dir.rstrip('/')}/{name}.csv")
     else:
         raw = spark.read.parquet(table_path(source_dir, name))
-    typed = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return nan_as_null(typed)
+    physical = {f.name: f.dataType for f in raw.schema.fields}
+    exprs = []
+    for f in schema.fields:
+        sql_type = f.dataType.simpleString()
+        same = physical.get(f.name) == f.dataType
+        if isinstance(f.dataType, T.DoubleType):
+            exprs.append(f"{nan_to_null_sql(f.name, None if same else 'DOUBLE')} AS `{f.name}`")
+        elif same:
+            exprs.append(f"`{f.name}`")
+        else:
+            exprs.append(f"CAST(`{f.name}` AS {sql_type}) AS `{f.name}`")
+    return raw.selectExpr(*exprs)
 
 
 def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
