@@ -100,6 +100,10 @@ def streaming_usage_trend(spark: SparkSession, source_dir: str, store: str | Non
     from prognos.sources.tables import table_path
 
     root = f"{store or store_dir(spark, source_dir)}/streaming_usage_trend"
-    query = start_usage_trend(spark, table_path(source_dir, "operational_readouts"), root)
+    path = table_path(source_dir, "operational_readouts")
+    p, fs = stages._fs(spark, path)
+    # A table stored as one file is streamed through a glob that matches it.
+    source = path if fs.getFileStatus(p).isDirectory() else path[:-1] + "[" + path[-1] + "]"
+    query = start_usage_trend(spark, source, root)
     query.awaitTermination()
     return stages.table_scan(spark, f"{root}/result", schema=RESULT_SCHEMA)
