@@ -57,10 +57,17 @@ ROLLING_STD_SQL = _window_sql(RAW_READOUTS, [(c, "std") for c in COUNTERS])
 COUNTER_DELTA_SQL = _window_sql(RAW_READOUTS, [(c, "delta") for c in COUNTERS])
 
 
+def _clean(spark: SparkSession, source_dir: str, hot_rows: int) -> tuple[DataFrame, list[tuple]]:
+    """Clean readouts and the hot trucks, found once for the fill and the windows."""
+    raw = _raw(spark, source_dir)
+    hot = hot_groups(raw.select("vehicle_id"), ["vehicle_id"], hot_rows)
+    return quality.clean_readouts(raw, hot_rows=hot_rows, hot=hot), hot
+
+
 def counter_features(spark: SparkSession, source_dir: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Rolling mean, deviation and step change per counter, readout count and mean time, on clean readouts."""
-    clean = quality.clean_readouts(_raw(spark, source_dir), hot_rows=hot_rows)
-    return series.counter_features(clean, hot_rows=hot_rows)
+    clean, hot = _clean(spark, source_dir, hot_rows)
+    return series.counter_features(clean, hot_rows=hot_rows, hot=hot)
 
 
 COUNTER_FEATURES_SQL = _window_sql(
@@ -171,8 +178,8 @@ HISTOGRAM_MAX_BIN_SQL = _hist_sql(lambda g: f"{_max_bin_sql(g)} AS max_bin")
 
 def histogram_drift(spark: SparkSession, source_dir: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Rolling mean, deviation and step change of each histogram's mean bin index per truck."""
-    clean = quality.clean_readouts(_raw(spark, source_dir), hot_rows=hot_rows)
-    return hist_ops.histogram_drift(clean, hot_rows=hot_rows)
+    clean, hot = _clean(spark, source_dir, hot_rows)
+    return hist_ops.histogram_drift(clean, hot_rows=hot_rows, hot=hot)
 
 
 def _with_divisors(source: str) -> str:
@@ -195,17 +202,17 @@ HISTOGRAM_DRIFT_SQL = _window_sql(
 
 def histogram_features(spark: SparkSession, source_dir: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Mean bin, entropy and fullest bin of each histogram plus drift of each mean index, on clean readouts."""
-    clean = quality.clean_readouts(_raw(spark, source_dir), hot_rows=hot_rows)
-    return histogram_feature_columns(clean, hot_rows=hot_rows)
+    clean, hot = _clean(spark, source_dir, hot_rows)
+    return histogram_feature_columns(clean, hot_rows=hot_rows, hot=hot)
 
 
 def histogram_feature_columns(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
-                              hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                              hot_rows: int = DEFAULT_HOT_ROWS, hot: list[tuple] | None = None) -> DataFrame:
     """Shape columns and the drift of each mean index, kind by kind."""
     shaped = hist_ops.histogram_shape(clean, spec)
     items = [Rolling(f"{g}_mean_index") for g in spec.histograms]
     return rolling_frame(shaped, items, raw_order(spec), 5, spec.entity, spec.time,
-                         keep=[spec.entity, spec.time, *hist_ops.shape_names(spec)], hot_rows=hot_rows)
+                         keep=[spec.entity, spec.time, *hist_ops.shape_names(spec)], hot_rows=hot_rows, hot=hot)
 
 
 HISTOGRAM_FEATURES_SQL = (

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) over the source tables."""
+"""Shared fragments of the result SQL (DuckDB dialect) over the source tables: each states what a job returns."""
 
 from __future__ import annotations
 
