@@ -244,20 +244,13 @@ def feature_columns(spec: PanelSpec = DEFAULT_SPEC) -> list[str]:
     return cols
 
 
-def feature_table(readouts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows: int = DEFAULT_HOT_ROWS,
-                  check: bool = True) -> DataFrame:
+def feature_table(readouts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Clean readouts plus the 62 derived columns, from one window pass per truck.
 
     Hot trucks are found once and shared by the median fill and the windows.
-    With ``check`` the completeness audit runs first and a gap in a key or bin
-    column stops the job (a counter a truck never reported stays NULL and is
-    reported, not fatal, since the model handles missing inputs).
     """
     hot = hot_groups(readouts.select(spec.entity), [spec.entity], hot_rows)
     clean = quality.clean_readouts(readouts, spec, hot_rows=hot_rows, hot=hot)
-    if check:
-        audit = quality.completeness_audit(clean, [spec.entity, spec.time, *spec.bins])
-        quality.assert_complete(audit)
     shaped = hist_ops.histogram_shape(clean, spec)
     items = [Rolling(c) for c in spec.counters] + [Rolling(f"{g}_mean_index") for g in spec.histograms]
     keep = [spec.entity, spec.time, *spec.sensors, *hist_ops.shape_names(spec)]
@@ -273,7 +266,16 @@ def build_feature_table(spark: SparkSession, source_dir: str, store: str | None
 
     target = f"{store or store_dir(spark, source_dir)}/features"
     feats = feature_table(_raw(spark, source_dir), hot_rows=hot_rows)
-    stages.table_replace(feats, target)
+    stages.table_replace(feats, target, verify=verify_features)
     return stages.table_scan(spark, target)
 
 
+def verify_features(stored: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> None:
+    """Rejects a feature table with a gap in a key or histogram bin.
+
+    A counter that a truck never reported stays NULL: it is reported by the
+    completeness audit but is not fatal, since the model takes missing inputs.
+    """
+    quality.assert_complete(quality.completeness_audit(stored, [spec.entity, spec.time, *spec.bins]))
+
+

@@ -24,7 +24,7 @@ from prognos.operators import labels as L
 from prognos.operators import model as M
 from prognos.operators.search import PARAM_NAMES, TreeParams, sample_configurations
 from prognos.plans.evaluation import METRICS_SCHEMA
-from prognos.plans.features import feature_table
+from prognos.plans.features import feature_table, verify_features
 from prognos.session import checkpoint_dir, store_dir
 from prognos.sources import records, stages, tables
 from prognos.spec import model_feature_names
@@ -58,7 +58,7 @@ def labelled_matrix(spark: SparkSession, source_dir: str, store: str | None = No
     readouts = tables.readouts(spark, source_dir)
     labels = tables.labels(spark, source_dir)
     if not stages.stage_exists(spark, f"{root}/features"):
-        stages.table_replace(feature_table(readouts), f"{root}/features")
+        stages.table_replace(feature_table(readouts), f"{root}/features", verify=verify_features)
     if not stages.stage_exists(spark, f"{root}/holdout"):
         stages.table_replace(L.holdout(readouts.select("vehicle_id"), labels), f"{root}/holdout")
     feats = stages.table_scan(spark, f"{root}/features")

@@ -45,13 +45,25 @@ def latest_version(spark: SparkSession, target: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def table_replace(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Writes ``df`` as the new version of stage ``target``; returns its path."""
+def table_replace(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                  verify=None) -> str:
+    """Writes ``df`` as the new version of stage ``target``; returns its path.
+
+    With ``verify``, the version is written without its commit marker, the
+    stored copy is passed to ``verify`` (which raises to reject it), and only
+    then is the version marked committed, so readers never see a rejected table.
+    """
     path = new_version_path(target)
     w = df.write.mode("errorifexists").format(fmt)
+    if verify is not None:
+        w = w.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
+    if verify is not None:
+        spark = df.sparkSession
+        verify(spark.read.format(fmt).load(path))
+        mark_committed(spark, path)
     return path
 
 

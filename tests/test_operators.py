@@ -246,3 +246,36 @@ def test_struct_metrics_schema_round_trip(spark, tmp_path):
     back = stages.table_scan(spark, target, fmt="json", schema=METRICS_SCHEMA).collect()[0]
     assert tuple(back)[:7] == row[:7]
     assert tuple(back["best_params"]) == row[7]
+
+
+def test_rejected_stage_version_is_never_read(spark, tmp_path):
+    from prognos.sources import stages
+
+    target = str(tmp_path / "checked")
+    stages.table_replace(spark.range(2), target, verify=lambda stored: None)
+
+    def reject(stored):
+        raise ValueError("gap")
+
+    with pytest.raises(ValueError):
+        stages.table_replace(spark.range(9), target, verify=reject)
+    assert stages.table_scan(spark, target).count() == 2
+
+
+def test_build_feature_table_has_169_columns(spark, sf001):
+    from prognos.plans.features import build_feature_table
+
+    feats = build_feature_table(spark, sf001)
+    assert len(feats.columns) == 169
+    assert feats.count() == spark.read.parquet(f"{sf001}/operational_readouts.parquet").count()
+
+
+def test_csv_ingest_with_declared_schema(spark, sf001, tmp_path):
+    from prognos.sources import tables
+
+    path = str(tmp_path / "labels_csv")
+    spark.read.parquet(f"{sf001}/time_to_event.parquet").write.option("header", True).csv(path)
+    back = tables.csv_ingest(spark, path, tables.LABELS_SCHEMA)
+    assert back.dtypes == [("vehicle_id", "bigint"), ("length_of_study_time_step", "double"),
+                           ("in_study_repair", "int")]
+    assert back.count() == spark.read.parquet(f"{sf001}/time_to_event.parquet").count()

@@ -63,8 +63,8 @@ def test_order_series_hot_path(readouts):
 
 
 def test_feature_table_hot_path(readouts):
-    base = feature_table(readouts, check=False)
-    hot = feature_table(readouts, hot_rows=HOT, check=False)
+    base = feature_table(readouts)
+    hot = feature_table(readouts, hot_rows=HOT)
     assert_same_rows(hot, _rows(base), tol=1e-9)
 
 
