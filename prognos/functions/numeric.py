@@ -17,17 +17,6 @@ def missing_sql(c: str, numeric: bool) -> str:
     return f"(`{c}` IS NULL OR isnan(`{c}`))" if numeric else f"(`{c}` IS NULL)"
 
 
-def nan_to_null(c: Column | str) -> Column:
-    """One notion of missing: NaN becomes NULL."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
-
-
-def is_missing(c: Column | str) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return col.isNull() | F.isnan(col)
-
-
 def ratio(num: Column, den: Column) -> Column:
     """num / den as double, NULL when den is 0 (no error under ANSI mode)."""
     return F.try_divide(num.cast("double"), den.cast("double"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from prognos.operators import quality
 from prognos.operators.ordering import DEFAULT_HOT_ROWS, top_k
-from prognos.operators.series import Rolling, rolling_frame
 from prognos.plans.sqlparts import CLEAN_READOUTS, RAW_READOUTS, nn
 from prognos.sources import tables
 from prognos.spec import COUNTERS, DEFAULT_SPEC, SENSORS
