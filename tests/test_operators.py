@@ -231,6 +231,7 @@ def test_schema_types_declared(spark, sf001):
 
     rows = schema_describe(spark, sf001).collect()
     assert len(rows) == 107 and rows[0]["data_type"] == "bigint" and {r["data_type"] for r in rows[1:]} == {"double"}
+    assert all(r["nullable"] for r in rows) and [r["position"] for r in rows] == list(range(107))
     assert schema_describe(spark, sf001, "time_step").collect()[0]["position"] == 1
     assert schema_describe(spark, sf001, "no_such_column").count() == 0
 
