@@ -15,12 +15,17 @@ from prognos.operators import evaluation as E
 from prognos.operators import reports as R
 from prognos.operators.labels import truck_labels
 from prognos.plans import explaining, ingest, training
+from prognos.plans.evaluation import run_metrics
 from prognos.session import store_dir
 from prognos.sources import stages, tables
 
 
-def report_tables(scores: DataFrame, labels: DataFrame) -> dict[str, DataFrame]:
-    """The report tables of one run's scores (run_id, split, vehicle_id, time_step, risk)."""
+def report_tables(scores: DataFrame, labels: DataFrame, trials: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The report tables of one run's scores (run_id, split, vehicle_id, time_step, risk).
+
+    With the run's search ``trials`` the metrics record (test rates, tuned
+    threshold, winning trial) is one of the tables.
+    """
     lab = truck_labels(labels)
     test = scores.filter(F.col("split") == "test").distinct()
     mean_risk = R.entity_mean_risk(test, lab)
@@ -36,7 +41,7 @@ def report_tables(scores: DataFrame, labels: DataFrame) -> dict[str, DataFrame]:
     ap = E.average_precision(scored.filter(F.col("split") == "test"), ["run_id"]).select(
         "run_id", F.col("average_precision").alias("pr_auc"))
     summary = rates.join(ap, "run_id", "left")
-    return {
+    out = {
         "risk_band_summary": R.risk_band_summary(R.risk_band(mean_risk)),
         "inspection_queue": R.inspection_queue(mean_risk),
         "risk_timeline": R.risk_timeline(test, cohort, lab),
@@ -44,6 +49,9 @@ def report_tables(scores: DataFrame, labels: DataFrame) -> dict[str, DataFrame]:
         "results_summary": summary.select("run_id", *E.results_summary(
             F.col("recall"), F.col("precision"), F.col("pr_auc"), F.col("base_rate"))),
     }
+    if trials is not None:
+        out["run_metrics"] = run_metrics(scored, trials)
+    return out
 
 
 _LISTING = T.StructType([T.StructField("report", T.StringType()), T.StructField("path", T.StringType()),
@@ -64,8 +72,9 @@ def risk_reports(spark: SparkSession, source_dir: str, run_id: str | None = None
     if run_id is None:
         run_id = scores.agg(F.max("run_id")).collect()[0][0]
     one = scores.filter(F.col("run_id") == run_id)
+    trials = tables.search_trials(spark, source_dir).filter(F.col("run_id") == run_id)
     root = f"{store or store_dir(spark, source_dir)}/reports/{run_id}"
-    return _store_reports(spark, report_tables(one, tables.labels(spark, source_dir)), root)
+    return _store_reports(spark, report_tables(one, tables.labels(spark, source_dir), trials), root)
 
 
 def maintenance_run(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:

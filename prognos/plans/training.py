@@ -195,7 +195,7 @@ def model_store(spark: SparkSession, source_dir: str, store: str | None = None)
     return spark.createDataFrame(rows, schema)
 
 
-def fit_boosted_trees(spark: SparkSession, source_dir: str, store: str | None = None, rounds: int = 100) -> DataFrame:
+def fit_boosted_trees(spark: SparkSession, source_dir: str, store: str | None = None, rounds: int = 50) -> DataFrame:
     """Fits one class-weighted configuration on the train split; returns its trees' sizes."""
     matrix = labelled_matrix(spark, source_dir, store)
     train = matrix.filter(F.col("split") == "train")

@@ -92,10 +92,10 @@ def test_reports_and_resumable_pipeline(spark, sf001, store):
     root, _ = store
     listing = {r["report"]: r["rows"] for r in pipeline.risk_reports(spark, sf001, store=root).collect()}
     assert set(listing) == {"risk_band_summary", "inspection_queue", "risk_timeline", "inspection_value",
-                            "results_summary"}
-    assert listing["risk_band_summary"] == 3
+                            "results_summary", "run_metrics"}
+    assert listing["risk_band_summary"] == 3 and listing["run_metrics"] == 1
     models = len(stages.committed_versions(spark, f"{root}/training/model"))
     first = {r["report"] for r in pipeline.maintenance_run(spark, sf001, store=root).collect()}
-    assert first == set(listing)
+    assert first == set(listing) - {"run_metrics"}
     pipeline.maintenance_run(spark, sf001, store=root)
     assert len(stages.committed_versions(spark, f"{root}/training/model")) == models
