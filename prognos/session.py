@@ -15,6 +15,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from prognos import __version__
+
 STORE_CONF = "spark.prognos.store.dir"
 
 
@@ -61,7 +63,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_dir(spark: SparkSession, source_dir: str | None = None) -> str:
-    """Folder for stored stages; one sub-folder per source folder when given."""
+    """Folder for stored stages; one sub-folder per library version and source folder when given.
+
+    Keying by version means a newer release never reuses stages, models or
+    stream state written by an older one.
+    """
     root = spark.conf.get(STORE_CONF, None)
     if not root:
         base = spark.conf.get("spark.checkpoint.dir", None) or _local_root(spark)
@@ -71,4 +77,4 @@ def store_dir(spark: SparkSession, source_dir: str | None = None) -> str:
     if source_dir is None:
         return root
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{root.rstrip('/')}/{tag}"
+    return f"{root.rstrip('/')}/v{__version__}/{tag}"
