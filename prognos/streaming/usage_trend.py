@@ -5,9 +5,11 @@ to fill gaps) or its last five readouts.  An exact median needs the truck's
 whole history, so each micro-batch (``foreachBatch``):
 
 1. lands its rows in a stored table, one committed folder per batch id (a
-   replayed batch finds its folder and is not landed twice);
+   replayed batch finds its folder and is not landed twice), partitioned by a
+   hash bucket of the truck id;
 2. recomputes the trend, with the same batch operator as the batch job, only
-   for the trucks the batch touched, reading their landed history;
+   for the trucks the batch touched, reading only their buckets of the landed
+   history (partition pruning) and then only their rows;
 3. writes a new version of the result table: the previous result without
    those trucks, plus their new rows.
 
@@ -46,16 +48,39 @@ def _landed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     return out
 
 
+# Landed rows are partitioned into this many hash buckets of the truck id.
+LANDING_BUCKETS = 256
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("vehicle_id"), F.lit(LANDING_BUCKETS)).cast("int")
+
+
 def _land(batch: DataFrame, root: str, batch_id: int) -> None:
     spark = batch.sparkSession
     if batch_id in _landed_batches(spark, root):
         return
-    batch.write.mode("errorifexists").parquet(f"{root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+    (batch.withColumn("_bucket", _bucket()).write.mode("errorifexists").partitionBy("_bucket")
+     .parquet(f"{root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"))
+
 
+def landed(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame | None:
+    """The landed history, optionally only the given buckets.
 
-def landed(spark: SparkSession, root: str) -> DataFrame | None:
-    paths = list(_landed_batches(spark, root).values())
-    return spark.read.schema(_LANDED_SCHEMA).parquet(*paths) if paths else None
+    Bucket folders are read as leaves, so only the touched buckets' files are
+    listed and scanned.
+    """
+    wanted = None if buckets is None else {f"_bucket={b}" for b in buckets}
+    leaves = []
+    for path in _landed_batches(spark, root).values():
+        p, fs = stages._fs(spark, path)
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("_bucket=") and (wanted is None or name in wanted):
+                leaves.append(st.getPath().toString())
+    if not leaves:
+        return None
+    return spark.read.schema(_LANDED_SCHEMA).parquet(*leaves)
 
 
 _LANDED_SCHEMA = T.StructType([T.StructField("vehicle_id", T.LongType()), T.StructField("time_step", T.DoubleType()),
@@ -68,7 +93,9 @@ def update_batch(batch: DataFrame, batch_id: int, root: str, counter: str = "s17
     rows = nan_as_null(batch.select("vehicle_id", "time_step", F.col(counter).alias("s171_0"))).persist()
     _land(rows, f"{root}/landed", batch_id)
     touched = rows.select("vehicle_id").distinct()
-    history = landed(spark, f"{root}/landed").join(touched, "vehicle_id", "left_semi")
+    # At most LANDING_BUCKETS values: a bounded list for partition pruning.
+    buckets = [r[0] for r in rows.select(_bucket()).distinct().collect()]
+    history = landed(spark, f"{root}/landed", buckets).join(touched, "vehicle_id", "left_semi")
     filled = quality.impute_group_median(history, "vehicle_id", ["s171_0"]).withColumnRenamed("s171_0", "usage")
     fresh = latest_trend(filled)
     target = f"{root}/result"
