@@ -271,11 +271,11 @@ def build_feature_table(spark: SparkSession, source_dir: str, store: str | None
 
 
 def verify_features(stored: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> None:
-    """Rejects a feature table with a gap in a key or histogram bin.
+    """Rejects a feature table with a gap left by cleaning, naming the columns.
 
-    A counter that a truck never reported stays NULL: it is reported by the
-    completeness audit but is not fatal, since the model takes missing inputs.
+    Keys and all sensor columns are checked; a counter stays missing only for
+    a truck that never reported it, and such a table is not stored.
     """
-    quality.assert_complete(quality.completeness_audit(stored, [spec.entity, spec.time, *spec.bins]))
+    quality.assert_complete(quality.completeness_audit(stored, [spec.entity, spec.time, *spec.sensors]))
 
 

@@ -280,3 +280,19 @@ def test_csv_ingest_with_declared_schema(spark, sf001, tmp_path):
     assert back.dtypes == [("vehicle_id", "bigint"), ("length_of_study_time_step", "double"),
                            ("in_study_repair", "int")]
     assert back.count() == spark.read.parquet(f"{sf001}/time_to_event.parquet").count()
+
+
+def test_feature_table_with_a_never_reported_counter_is_rejected(spark, tmp_path):
+    from prognos.plans.features import feature_table, verify_features
+    from prognos.sources import stages
+    from prognos.spec import SENSORS
+
+    # Made-up readouts: truck 2 never reports counter s171_0.
+    cols = ["vehicle_id", "time_step", *SENSORS]
+    rows = [(v, float(t), *[None if (v == 2 and c == "s171_0") else float(t + i) for i, c in enumerate(SENSORS)])
+            for v in (1, 2) for t in range(6)]
+    schema = "vehicle_id long, time_step double, " + ", ".join(f"{c} double" for c in SENSORS)
+    df = spark.createDataFrame(rows, schema).select(*cols)
+    with pytest.raises(Q.IncompleteDataError, match="s171_0"):
+        stages.table_replace(feature_table(df), str(tmp_path / "features"), verify=verify_features)
+    assert not stages.stage_exists(spark, str(tmp_path / "features"))
