@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prognos.functions.numeric import ratio, ratio_or_zero
-from prognos.operators.ordering import DEFAULT_HOT_ROWS, first_per_group, positions
+from prognos.operators.ordering import first_per_group, positions
 
 F1_EPS = 1e-9
 
@@ -25,7 +25,7 @@ def scored_rows(scores: DataFrame, truck_labels: DataFrame, entity: str = "vehic
 
 
 def pr_curve(scored: DataFrame, group_cols: list[str], score: str = "risk", label: str = "label",
-             hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+             hot_rows: int | None = None) -> DataFrame:
     """Precision and recall at each distinct score used as threshold, per group.
 
     Rows are first reduced to one per (group, score) with its positive and
@@ -48,7 +48,7 @@ def pr_curve(scored: DataFrame, group_cols: list[str], score: str = "risk", labe
 
 
 def average_precision(scored: DataFrame, group_cols: list[str], score: str = "risk", label: str = "label",
-                      hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                      hot_rows: int | None = None) -> DataFrame:
     """Sum over points of (recall step) x precision; NULL for a group without positives.
 
     The recall step at a point is its positive count over all positives, so the

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from prognos.functions import histogram as H
-from prognos.operators.ordering import DEFAULT_HOT_ROWS
 from prognos.operators.series import Rolling, raw_order, rolling_frame
 from prognos.spec import DEFAULT_SPEC, PanelSpec
 
@@ -91,7 +90,7 @@ def with_mean_index(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
 
 
 def histogram_drift(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC, n: int = 5,
-                    keep: list[str] | None = None, hot_rows: int = DEFAULT_HOT_ROWS,
+                    keep: list[str] | None = None, hot_rows: int | None = None,
                     hot: list[tuple] | None = None) -> DataFrame:
     """Rolling mean, rolling std and delta of each histogram's mean index per truck."""
     items = [Rolling(f"{g}_mean_index") for g in spec.histograms]

@@ -21,18 +21,28 @@ from pyspark.sql import types as T
 
 from prognos.session import checkpoint_dir
 
-# Groups with more rows than this are handled by the distributed path.
+# Groups with more rows than this are handled by the distributed path, unless the
+# session sets ``spark.prognos.hot.rows``.
 DEFAULT_HOT_ROWS = 1_000_000
+HOT_ROWS_CONF = "spark.prognos.hot.rows"
 
 _PART, _SEQ, _LOCAL = "_pg_part", "_pg_seq", "_pg_local"
 
 
-def hot_groups(df: DataFrame, group_cols: list[str], hot_rows: int = DEFAULT_HOT_ROWS) -> list[tuple]:
+def resolve_hot_rows(spark, hot_rows: int | None) -> int:
+    """``hot_rows`` if given, else the session setting, else the default."""
+    if hot_rows is not None:
+        return int(hot_rows)
+    return int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
+
+
+def hot_groups(df: DataFrame, group_cols: list[str], hot_rows: int | None = None) -> list[tuple]:
     """Keys of the groups with more than ``hot_rows`` rows.
 
     At most ``rows / hot_rows`` keys can qualify, so the list is small by
     construction and safe to bring to the driver and broadcast.
     """
+    hot_rows = resolve_hot_rows(df.sparkSession, hot_rows)
     counted = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
     return [tuple(r[c] for c in group_cols) for r in counted.select(*group_cols).collect()]
 
@@ -88,7 +98,7 @@ def distributed_positions(df: DataFrame, group_cols: list[str], order_cols: list
 
 
 def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column | str], position: str = "pos",
-              sums: tuple[str, ...] = (), hot_rows: int = DEFAULT_HOT_ROWS,
+              sums: tuple[str, ...] = (), hot_rows: int | None = None,
               hot: list[tuple] | None = None) -> DataFrame:
     """Adds ``position`` (0-based, int) and ``<s>_cum`` running sums in ``order_cols`` order per group.
 

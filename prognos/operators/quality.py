@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prognos.functions.numeric import missing_sql, nan_to_null_sql
-from prognos.operators.ordering import DEFAULT_HOT_ROWS, distributed_positions, hot_groups, split_hot
+from prognos.operators.ordering import distributed_positions, hot_groups, split_hot
 from prognos.spec import DEFAULT_SPEC, PanelSpec
 
 
@@ -71,7 +71,7 @@ def _median_of_hot(hot_rows_df: DataFrame, entity: str, cols: list[str]) -> Data
 
 
 def impute_group_median(df: DataFrame, entity: str = DEFAULT_SPEC.entity, cols: list[str] | None = None,
-                        hot_rows: int = DEFAULT_HOT_ROWS, hot: list[tuple] | None = None) -> DataFrame:
+                        hot_rows: int | None = None, hot: list[tuple] | None = None) -> DataFrame:
     """Fills each missing value of ``cols`` with the entity's exact median over all its rows.
 
     Every row counts, repeats and later rows included; an entity that never
@@ -104,7 +104,7 @@ def impute_zero(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     ])
 
 
-def clean_readouts(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows: int = DEFAULT_HOT_ROWS,
+def clean_readouts(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows: int | None = None,
                    hot: list[tuple] | None = None) -> DataFrame:
     """Median-fills the counters per truck and zero-fills the histogram bins."""
     filled = impute_group_median(df, spec.entity, list(spec.counters), hot_rows=hot_rows, hot=hot)

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prognos.operators.ordering import DEFAULT_HOT_ROWS, distributed_positions, hot_groups, positions, split_hot
+from prognos.operators.ordering import distributed_positions, hot_groups, positions, resolve_hot_rows, split_hot
 from prognos.spec import DEFAULT_SPEC, PanelSpec
 
 
@@ -78,7 +78,7 @@ def _stat_sql(items: list[Rolling], partition: str, order: str, n: int) -> dict[
 def rolling_frame(df: DataFrame, items: list[Rolling], order: list[Key], n: int = 5,
                   entity: str = DEFAULT_SPEC.entity, time: str = DEFAULT_SPEC.time,
                   totals: bool = False, keep: list[str] | None = None,
-                  hot_rows: int = DEFAULT_HOT_ROWS, block_rows: int | None = None,
+                  hot_rows: int | None = None, block_rows: int | None = None,
                   hot: list[tuple] | None = None) -> DataFrame:
     """Adds rolling mean/std and delta columns per ``items``; optionally the truck totals.
 
@@ -101,7 +101,7 @@ def rolling_frame(df: DataFrame, items: list[Rolling], order: list[Key], n: int
     if hot_part is None:
         return out
 
-    b = block_rows or hot_rows
+    b = block_rows or resolve_hot_rows(df.sparkSession, hot_rows)
     numbered = distributed_positions(hot_part, [entity], [k.col() for k in order], position="_pos")
     numbered = numbered.withColumn("_block", F.floor(F.col("_pos") / b)).withColumn("_halo", F.lit(False))
     halo = (numbered.filter(F.col("_pos") % b >= b - (n - 1))
@@ -124,7 +124,7 @@ def raw_order(spec: PanelSpec = DEFAULT_SPEC) -> list[Key]:
 
 
 def counter_windows(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, n: int = 5, mean: bool = True,
-                    std: bool = True, delta: bool = True, hot_rows: int = DEFAULT_HOT_ROWS,
+                    std: bool = True, delta: bool = True, hot_rows: int | None = None,
                     hot: list[tuple] | None = None) -> DataFrame:
     """Rolling mean / std / delta of the eight counters on rows as given (no fill)."""
     items = [Rolling(c, mean, std, delta) for c in spec.counters]
@@ -145,7 +145,7 @@ def counter_delta(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, **kw) -> DataFr
 
 
 def counter_features(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC, n: int = 5,
-                     keep: list[str] | None = None, hot_rows: int = DEFAULT_HOT_ROWS,
+                     keep: list[str] | None = None, hot_rows: int | None = None,
                      hot: list[tuple] | None = None) -> DataFrame:
     """Rolling mean, rolling std and delta per counter, plus readout count and mean time."""
     items = [Rolling(c) for c in spec.counters]
@@ -164,7 +164,7 @@ def mean_time_step(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     return df.groupBy(spec.entity).agg(F.avg(spec.time).alias("mean_time_step"))
 
 
-def order_series(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows: int = DEFAULT_HOT_ROWS,
+def order_series(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows: int | None = None,
                  hot: list[tuple] | None = None) -> DataFrame:
     """0-based readout number of each row in its truck's time order."""
     numbered = positions(df.select(spec.entity, spec.time), [spec.entity], [F.col(spec.time)],

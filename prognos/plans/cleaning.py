@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prognos.operators import quality
-from prognos.operators.ordering import DEFAULT_HOT_ROWS, top_k
+from prognos.operators.ordering import top_k
 from prognos.plans.sqlparts import CLEAN_READOUTS, RAW_READOUTS, nn
 from prognos.sources import tables
 from prognos.spec import COUNTERS, DEFAULT_SPEC, SENSORS
@@ -40,7 +40,7 @@ FROM (SELECT count(*) AS n FROM operational_readouts GROUP BY vehicle_id, time_s
 """
 
 
-def impute_group_median(spark: SparkSession, source_dir: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def impute_group_median(spark: SparkSession, source_dir: str, hot_rows: int | None = None) -> DataFrame:
     """Counters with each gap filled by the truck's exact median over its whole history."""
     r = tables.readouts(spark, source_dir).select("vehicle_id", "time_step", *COUNTERS)
     return quality.impute_group_median(r, "vehicle_id", list(COUNTERS), hot_rows=hot_rows)
@@ -53,12 +53,12 @@ IMPUTE_GROUP_MEDIAN_SQL = (
 )
 
 
-def clean_readouts(spark: SparkSession, source_dir: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def clean_readouts(spark: SparkSession, source_dir: str, hot_rows: int | None = None) -> DataFrame:
     """Readouts with counters median-filled per truck and bins zero-filled."""
     return quality.clean_readouts(tables.readouts(spark, source_dir), DEFAULT_SPEC, hot_rows=hot_rows)
 
 
-def assert_complete(spark: SparkSession, source_dir: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def assert_complete(spark: SparkSession, source_dir: str, hot_rows: int | None = None) -> DataFrame:
     """Key and sensor columns that still have gaps after cleaning (empty when complete)."""
     clean = clean_readouts(spark, source_dir, hot_rows)
     return quality.completeness_audit(clean, ["vehicle_id", "time_step", *SENSORS])
@@ -76,7 +76,7 @@ ASSERT_COMPLETE_SQL = f"WITH clean AS ({CLEAN_READOUTS}) " + ASSERT_COMPLETE_SQL
 
 
 def latest_usage_trend(spark: SparkSession, source_dir: str, counter: str = "s171_0", n: int = 5,
-                       hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                       hot_rows: int | None = None) -> DataFrame:
     """Each truck's latest readout of the usage counter with its rolling mean, deviation and step change.
 
     Plan: the median fill, then the last ``n`` rows per truck through a window

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prognos.operators import histograms as hist_ops
 from prognos.operators import quality, series
-from prognos.operators.ordering import DEFAULT_HOT_ROWS, hot_groups
+from prognos.operators.ordering import hot_groups
 from prognos.operators.series import Rolling, raw_order, rolling_frame
 from prognos.plans.sqlparts import CLEAN_READOUTS, ORDER_RAW, RAW_READOUTS
 from prognos.sources import stages, tables
@@ -19,17 +19,17 @@ def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.readouts(spark, source_dir)
 
 
-def rolling_mean(spark: SparkSession, source_dir: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def rolling_mean(spark: SparkSession, source_dir: str, hot_rows: int | None = None) -> DataFrame:
     """Five-readout rolling mean of each counter per truck, on the raw readouts."""
     return series.rolling_mean(_raw(spark, source_dir), hot_rows=hot_rows)
 
 
-def rolling_std(spark: SparkSession, source_dir: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def rolling_std(spark: SparkSession, source_dir: str, hot_rows: int | None = None) -> DataFrame:
     """Five-readout rolling sample standard deviation of each counter per truck, on the raw readouts."""
     return series.rolling_std(_raw(spark, source_dir), hot_rows=hot_rows)
 
 
-def counter_delta(spark: SparkSession, source_dir: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def counter_delta(spark: SparkSession, source_dir: str, hot_rows: int | None = None) -> DataFrame:
     """Change of each counter since the truck's previous readout, on the raw readouts."""
     return series.counter_delta(_raw(spark, source_dir), hot_rows=hot_rows)
 
@@ -57,14 +57,14 @@ ROLLING_STD_SQL = _window_sql(RAW_READOUTS, [(c, "std") for c in COUNTERS])
 COUNTER_DELTA_SQL = _window_sql(RAW_READOUTS, [(c, "delta") for c in COUNTERS])
 
 
-def _clean(spark: SparkSession, source_dir: str, hot_rows: int) -> tuple[DataFrame, list[tuple]]:
+def _clean(spark: SparkSession, source_dir: str, hot_rows: int | None) -> tuple[DataFrame, list[tuple]]:
     """Clean readouts and the hot trucks, found once for the fill and the windows."""
     raw = _raw(spark, source_dir)
     hot = hot_groups(raw.select("vehicle_id"), ["vehicle_id"], hot_rows)
     return quality.clean_readouts(raw, hot_rows=hot_rows, hot=hot), hot
 
 
-def counter_features(spark: SparkSession, source_dir: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def counter_features(spark: SparkSession, source_dir: str, hot_rows: int | None = None) -> DataFrame:
     """Rolling mean, deviation and step change per counter, readout count and mean time, on clean readouts."""
     clean, hot = _clean(spark, source_dir, hot_rows)
     return series.counter_features(clean, hot_rows=hot_rows, hot=hot)
@@ -90,7 +90,7 @@ def mean_time_step(spark: SparkSession, source_dir: str) -> DataFrame:
 MEAN_TIME_STEP_SQL = "SELECT vehicle_id, avg(time_step) AS mean_time_step FROM operational_readouts GROUP BY vehicle_id"
 
 
-def order_series(spark: SparkSession, source_dir: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def order_series(spark: SparkSession, source_dir: str, hot_rows: int | None = None) -> DataFrame:
     """0-based readout number of every row in its truck's time order."""
     return series.order_series(_raw(spark, source_dir).select("vehicle_id", "time_step"), hot_rows=hot_rows)
 
@@ -176,7 +176,7 @@ def histogram_max_bin(spark: SparkSession, source_dir: str) -> DataFrame:
 HISTOGRAM_MAX_BIN_SQL = _hist_sql(lambda g: f"{_max_bin_sql(g)} AS max_bin")
 
 
-def histogram_drift(spark: SparkSession, source_dir: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def histogram_drift(spark: SparkSession, source_dir: str, hot_rows: int | None = None) -> DataFrame:
     """Rolling mean, deviation and step change of each histogram's mean bin index per truck."""
     clean, hot = _clean(spark, source_dir, hot_rows)
     return hist_ops.histogram_drift(clean, hot_rows=hot_rows, hot=hot)
@@ -200,14 +200,14 @@ HISTOGRAM_DRIFT_SQL = _window_sql(
     _CLEAN_SHAPED, [(f"{g}_mean_index", k) for k in ("mean", "std", "delta") for g in HIST_NAMES])
 
 
-def histogram_features(spark: SparkSession, source_dir: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def histogram_features(spark: SparkSession, source_dir: str, hot_rows: int | None = None) -> DataFrame:
     """Mean bin, entropy and fullest bin of each histogram plus drift of each mean index, on clean readouts."""
     clean, hot = _clean(spark, source_dir, hot_rows)
     return histogram_feature_columns(clean, hot_rows=hot_rows, hot=hot)
 
 
 def histogram_feature_columns(clean: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
-                              hot_rows: int = DEFAULT_HOT_ROWS, hot: list[tuple] | None = None) -> DataFrame:
+                              hot_rows: int | None = None, hot: list[tuple] | None = None) -> DataFrame:
     """Shape columns and the drift of each mean index, kind by kind."""
     shaped = hist_ops.histogram_shape(clean, spec)
     items = [Rolling(f"{g}_mean_index") for g in spec.histograms]
@@ -244,7 +244,7 @@ def feature_columns(spec: PanelSpec = DEFAULT_SPEC) -> list[str]:
     return cols
 
 
-def feature_table(readouts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def feature_table(readouts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows: int | None = None) -> DataFrame:
     """Clean readouts plus the 62 derived columns, from one window pass per truck.
 
     Hot trucks are found once and shared by the median fill and the windows.
@@ -260,7 +260,7 @@ def feature_table(readouts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows:
 
 
 def build_feature_table(spark: SparkSession, source_dir: str, store: str | None = None,
-                        hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                        hot_rows: int | None = None) -> DataFrame:
     """Cleaning, counter and histogram features end to end; stores and returns the 169-column table."""
     from prognos.session import store_dir
 

@@ -100,3 +100,12 @@ def test_pr_curve_hot_path(spark, sf001):
     base = E.pr_curve(s, ["run_id", "split"])
     hot = E.pr_curve(s, ["run_id", "split"], hot_rows=50)
     assert_same_rows(hot, _rows(base), tol=1e-12)
+
+
+def test_hot_threshold_from_session_setting(spark, readouts):
+    spark.conf.set(O.HOT_ROWS_CONF, str(HOT))
+    try:
+        assert O.hot_groups(readouts, ["vehicle_id"]) == O.hot_groups(readouts, ["vehicle_id"], HOT)
+    finally:
+        spark.conf.unset(O.HOT_ROWS_CONF)
+    assert O.hot_groups(readouts, ["vehicle_id"]) == []
