@@ -296,3 +296,14 @@ def test_feature_table_with_a_never_reported_counter_is_rejected(spark, tmp_path
     with pytest.raises(Q.IncompleteDataError, match="s171_0"):
         stages.table_replace(feature_table(df), str(tmp_path / "features"), verify=verify_features)
     assert not stages.stage_exists(spark, str(tmp_path / "features"))
+
+
+def test_command_line_finds_jobs():
+    from prognos.__main__ import find_job
+    from prognos.plans.cleaning import latest_usage_trend
+    from prognos.streaming.usage_trend import streaming_usage_trend
+
+    assert find_job("latest_usage_trend") is latest_usage_trend
+    assert find_job("streaming_usage_trend") is streaming_usage_trend
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
