@@ -12,6 +12,7 @@ the store folder; scoring and explanation jobs reuse them.
 from __future__ import annotations
 
 import logging
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -91,24 +92,36 @@ def random_search(train: DataFrame, val: DataFrame, n_iter: int = 30, seed: int
                   max_rounds: int = 1000, parallelism: int = 8) -> tuple[list[dict], dict]:
     """Fits every sampled configuration with early stopping; trials run as concurrent Spark jobs.
 
-    Returns the trial log (one dict per trial) and the fitted models by trial number.
+    Returns the trial log (one dict per trial) and the winning trial's model by
+    its trial number; the other fitted models are released as soon as a better
+    trial replaces them.
     """
     weight = _positive_weight(train)
     configs = sample_configurations(n_iter, seed)
+    lock = threading.Lock()
+    best: dict = {}
+
+    def rank(trial: dict) -> tuple:
+        return (-trial["val_pr_auc"], trial["iter"])
 
     def run(i_params):
         i, params = i_params
         try:
             res = M.early_stopping(train, val, params, weight, patience, max_rounds, seed)
             ap = _val_ap(res.model, val)
-            return {"iter": i, **params.as_dict(), "best_iter": res.best_round, "val_pr_auc": ap}, res.model
         except Exception as exc:  # a failed trial is logged and never wins
             log.warning("trial %d failed: %s", i, exc)
-            return {"iter": i, **params.as_dict(), "best_iter": None, "val_pr_auc": None}, None
+            return {"iter": i, **params.as_dict(), "best_iter": None, "val_pr_auc": None}
+        trial = {"iter": i, **params.as_dict(), "best_iter": res.best_round, "val_pr_auc": ap}
+        if ap is not None:
+            with lock:
+                if not best or rank(trial) < rank(best["trial"]):
+                    best.update(trial=trial, model=res.model)
+        return trial
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, enumerate(configs)))
-    return [r for r, _ in results], {r["iter"]: m for r, m in results if m is not None}
+        trials = list(pool.map(run, enumerate(configs)))
+    return trials, ({best["trial"]["iter"]: best["model"]} if best else {})
 
 
 def _best_trial(trials: list[dict]) -> dict:
