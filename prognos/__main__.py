@@ -1,4 +1,4 @@
-"""Command line: ``spark-submit -m prognos <job> <source_dir> [--rows N]`` or ``python -m prognos ...``.
+"""Command line: ``python -m prognos <job> <source_dir> [--rows N]``, or this file given to ``spark-submit``.
 
 Runs one job of ``prognos.plans`` (or the streaming trend) against a source
 folder and prints the first rows of its result.
