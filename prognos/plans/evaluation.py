@@ -56,13 +56,21 @@ BEST_F1_THRESHOLD_SQL = BEST_THRESHOLD
 
 
 def test_counts(scored_rows: DataFrame) -> DataFrame:
-    """Confusion counts of each run's test rows at its tuned threshold."""
-    t = thresholds(scored_rows)
-    test = scored_rows.filter(F.col("split") == "test").join(t.select("run_id", "threshold"), "run_id", "inner")
-    counts = E.confusion(E.apply_threshold(test, F.col("threshold")), ["run_id", "threshold"])
-    # A run with a threshold but no labelled test rows still reports zero counts.
-    return t.select("run_id", "threshold").join(counts, ["run_id", "threshold"], "left").na.fill(
-        0, ["tp", "fp", "fn", "tn"])
+    """Confusion counts of each run's test rows at its tuned threshold.
+
+    One left join from the thresholds to the test rows: a run with a threshold
+    but no labelled test rows still gets a row, with zero counts.
+    """
+    t = thresholds(scored_rows).select("run_id", "threshold")
+    test = scored_rows.filter(F.col("split") == "test").select("run_id", "risk", "label")
+    j = t.join(test, "run_id", "left")
+    y, hit = F.col("label"), F.col("risk") >= F.col("threshold")
+    return j.groupBy("run_id", "threshold").agg(
+        F.count_if((y == 1) & hit).cast("bigint").alias("tp"),
+        F.count_if((y == 0) & hit).cast("bigint").alias("fp"),
+        F.count_if((y == 1) & ~hit).cast("bigint").alias("fn"),
+        F.count_if((y == 0) & ~hit).cast("bigint").alias("tn"),
+    )
 
 
 def precision_recall(spark: SparkSession, source_dir: str) -> DataFrame:
