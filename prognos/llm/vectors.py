@@ -8,6 +8,8 @@ are checked with their exact cosine.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +26,7 @@ WIDTH = 1.0
 BLOCK_ROWS = 2048
 
 
+@lru_cache(maxsize=4)
 def _hashers(dim: int, tables: int, projections: int, width: float, seed: int = 11):
     rng = np.random.default_rng(seed)
     normal, shift = rng.standard_normal((dim, tables * projections)), rng.uniform(0, width, tables * projections)
