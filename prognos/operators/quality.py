@@ -136,7 +136,7 @@ class IncompleteDataError(ValueError):
 
 def assert_complete(audit: DataFrame) -> None:
     """Fails with the offending column names when ``audit`` has any row."""
-    rows = audit.limit(200).collect()
+    rows = audit.collect()
     if rows:
         names = ", ".join(f"{r['column_name']} ({r['missing']} rows)" for r in rows)
         raise IncompleteDataError(f"missing values remain after cleaning: {names}")

@@ -58,19 +58,21 @@ BEST_F1_THRESHOLD_SQL = BEST_THRESHOLD
 def test_counts(scored_rows: DataFrame) -> DataFrame:
     """Confusion counts of each run's test rows at its tuned threshold.
 
-    One left join from the thresholds to the test rows: a run with a threshold
-    but no labelled test rows still gets a row, with zero counts.
+    The test rows meet the thresholds (one row per run) where they are and are
+    counted before any shuffle, so a run's rows never gather in one task.  A run
+    with a threshold but no labelled test rows still gets a row, with zero counts.
     """
     t = thresholds(scored_rows).select("run_id", "threshold")
     test = scored_rows.filter(F.col("split") == "test").select("run_id", "risk", "label")
-    j = t.join(test, "run_id", "left")
+    j = test.join(F.broadcast(t), "run_id")
     y, hit = F.col("label"), F.col("risk") >= F.col("threshold")
-    return j.groupBy("run_id", "threshold").agg(
+    counts = j.groupBy("run_id").agg(
         F.count_if((y == 1) & hit).cast("bigint").alias("tp"),
         F.count_if((y == 0) & hit).cast("bigint").alias("fp"),
         F.count_if((y == 1) & ~hit).cast("bigint").alias("fn"),
         F.count_if((y == 0) & ~hit).cast("bigint").alias("tn"),
     )
+    return t.join(counts, "run_id", "left").fillna(0, ["tp", "fp", "fn", "tn"])
 
 
 def precision_recall(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -207,14 +209,20 @@ METRICS_SCHEMA = T.StructType([
 ])
 
 
-def run_metrics(scored_rows: DataFrame, trials: DataFrame) -> DataFrame:
-    """One metrics record per run: test rates at the tuned threshold and the winning trial."""
-    rates = _test_rates(scored_rows)
-    ap = E.average_precision(scored_rows.filter(F.col("split") == "test"), ["run_id"]).select(
-        "run_id", F.col("average_precision").alias("pr_auc"))
+def run_metrics(scored_rows: DataFrame, trials: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """One metrics record per run: test rates at the tuned threshold and the winning trial.
+
+    ``runs`` names the runs to report (those of the labelled rows by default).  A run without
+    a threshold has recall and precision 0; its base rate still comes from its test rows.
+    """
+    rates = _test_rates(scored_rows).select("run_id", "threshold", "recall", "precision")
+    test = scored_rows.filter(F.col("split") == "test")
+    base = test.groupBy("run_id").agg(F.avg(F.col("label").cast("double")).alias("base_rate"))
+    ap = E.average_precision(test, ["run_id"]).select("run_id", F.col("average_precision").alias("pr_auc"))
     best = select_best(trials)
-    runs = scored_rows.select("run_id").distinct()
-    j = runs.join(rates, "run_id", "left").join(ap, "run_id", "left").join(best, "run_id", "left")
+    runs = (scored_rows if runs is None else runs).select("run_id").distinct()
+    j = (runs.join(rates, "run_id", "left").join(base, "run_id", "left").join(ap, "run_id", "left")
+         .join(best, "run_id", "left").fillna(0.0, ["recall", "precision"]))
     params = F.when(F.col("iter").isNotNull(), F.struct(*[F.col(p).cast("double").alias(p) for p in (
         "max_depth", "learning_rate", "subsample", "colsample_bytree", "min_child_weight")]))
     return j.select("run_id", "recall", "precision", "pr_auc", "base_rate", "threshold",
@@ -223,7 +231,7 @@ def run_metrics(scored_rows: DataFrame, trials: DataFrame) -> DataFrame:
 
 def run_metrics_record(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Builds each past run's metrics record, stores it as JSON and reads it back with its schema."""
-    record = run_metrics(scored(spark, source_dir), tables.search_trials(spark, source_dir))
+    record = run_metrics(scored(spark, source_dir), tables.search_trials(spark, source_dir), tables.risk_scores(spark, source_dir))
     target = f"{store or store_dir(spark, source_dir)}/run_metrics"
     stages.table_replace(record, target, fmt="json")
     return stages.table_scan(spark, target, fmt="json", schema=METRICS_SCHEMA)
@@ -233,12 +241,14 @@ RUN_METRICS_RECORD_SQL = f"""
 WITH best AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY val_pr_auc DESC, iter) AS rn
                  FROM (SELECT DISTINCT * FROM search_trials) d WHERE val_pr_auc IS NOT NULL) q WHERE rn = 1),
-runs AS (SELECT DISTINCT run_id FROM ({SCORED}) s)
-SELECT u.run_id, r.recall, r.precision, a.average_precision AS pr_auc, r.base_rate, r.threshold, b.best_iter,
+runs AS (SELECT DISTINCT run_id FROM risk_scores),
+base AS (SELECT run_id, avg(label::DOUBLE) AS base_rate FROM ({SCORED}) s WHERE split = 'test' GROUP BY run_id)
+SELECT u.run_id, coalesce(r.recall, 0) AS recall, coalesce(r.precision, 0) AS precision, a.average_precision AS pr_auc,
+       base.base_rate, r.threshold, b.best_iter,
        CASE WHEN b.iter IS NULL THEN NULL ELSE struct_pack(max_depth := b.max_depth::DOUBLE, learning_rate := b.learning_rate,
             subsample := b.subsample, colsample_bytree := b.colsample_bytree,
             min_child_weight := b.min_child_weight::DOUBLE) END AS best_params
-FROM runs u LEFT JOIN ({_RATES}) r USING (run_id)
+FROM runs u LEFT JOIN ({_RATES}) r USING (run_id) LEFT JOIN base USING (run_id)
 LEFT JOIN (SELECT * FROM ({AVERAGE_PRECISION}) x WHERE split = 'test') a USING (run_id)
 LEFT JOIN best b USING (run_id)
 """

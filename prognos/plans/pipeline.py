@@ -82,16 +82,16 @@ def maintenance_run(spark: SparkSession, source_dir: str, store: str | None = No
     root = store or store_dir(spark, source_dir)
     if not stages.stage_exists(spark, f"{root}/sources/specifications"):
         ingest.ingest_sources(spark, source_dir, root)
-    training.trained(spark, source_dir, root)
-    troot = f"{root}/training"
+    stored = training.trained(spark, source_dir, root)
+    troot = training._root(spark, source_dir, root)
+    run = stored.path.rsplit("/", 1)[-1]
     for split in ("validation", "test"):
         training.score_risk(spark, source_dir, split, root)
     if not stages.stage_exists(spark, f"{troot}/attribution_waterfall"):
         explaining.explain_holdout(spark, source_dir, root)
-    run = stages.latest_version(spark, f"{troot}/model").rsplit("/", 1)[-1]
     scores = None
     for split in ("validation", "test"):
-        part = stages.table_scan(spark, f"{troot}/scores_{split}").select(
+        part = stages.table_scan(spark, training.scores_target(troot, stored, split)).select(
             F.lit(run).alias("run_id"), F.lit(split).alias("split"), "vehicle_id", "time_step", "risk")
         scores = part if scores is None else scores.unionByName(part)
     listing = _store_reports(spark, report_tables(scores, tables.labels(spark, source_dir)), f"{troot}/reports")

@@ -44,8 +44,21 @@ TRIALS_SCHEMA = T.StructType([
 ])
 
 
+# Labelled rows per partition of the matrix that trees are fitted on: every tree level is a
+# Spark job, so tiny partitions cost more than they save.
+FIT_ROWS_PER_TASK = 20_000
+
+
 def _root(spark: SparkSession, source_dir: str, store: str | None) -> str:
-    return f"{store or store_dir(spark, source_dir)}/training"
+    """Folder of everything learned from the present source files; changed files start a new one."""
+    tag = stages.inputs_tag(spark, [tables.table_path(source_dir, t) for t in ("operational_readouts", "time_to_event")])
+    return f"{store or store_dir(spark, source_dir)}/training/{tag}"
+
+
+def _for_fitting(matrix: DataFrame) -> DataFrame:
+    """``matrix`` persisted in partitions of a size that suits tree fits."""
+    parts = max(1, -(-matrix.select("label").count() // FIT_ROWS_PER_TASK))
+    return matrix.repartition(parts, "vehicle_id", "time_step").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def labelled_matrix(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
@@ -106,12 +119,8 @@ def random_search(train: DataFrame, val: DataFrame, n_iter: int = 30, seed: int
 
     def run(i_params):
         i, params = i_params
-        try:
-            res = M.early_stopping(train, val, params, weight, patience, max_rounds, seed)
-            ap = _val_ap(res.model, val)
-        except Exception as exc:  # a failed trial is logged and never wins
-            log.warning("trial %d failed: %s", i, exc)
-            return {"iter": i, **params.as_dict(), "best_iter": None, "val_pr_auc": None}
+        res = M.early_stopping(train, val, params, weight, patience, max_rounds, seed)
+        ap = _val_ap(res.model, val)
         trial = {"iter": i, **params.as_dict(), "best_iter": res.best_round, "val_pr_auc": ap}
         if ap is not None:
             with lock:
@@ -135,7 +144,7 @@ def train_and_evaluate(spark: SparkSession, source_dir: str, store: str | None =
                        seed: int = 42, patience: int = 50, max_rounds: int = 1000, parallelism: int = 8) -> DataFrame:
     """Runs the whole training step and returns its one-row metrics record (also stored)."""
     root = _root(spark, source_dir, store)
-    matrix = labelled_matrix(spark, source_dir, store).persist(StorageLevel.MEMORY_AND_DISK)
+    matrix = _for_fitting(labelled_matrix(spark, source_dir, store))
     train = matrix.filter(F.col("split") == "train")
     val = matrix.filter(F.col("split") == "validation")
     test = matrix.filter(F.col("split") == "test")
@@ -184,11 +193,25 @@ def trained(spark: SparkSession, source_dir: str, store: str | None = None) -> r
     return records.model_load(spark, f"{root}/model")
 
 
+def any_model(spark: SparkSession, source_dir: str, store: str | None = None, rounds: int = 50) -> records.StoredModel:
+    """The training step's model if it is stored, else one fitted with default parameters (also stored)."""
+    root = _root(spark, source_dir, store)
+    if stages.stage_exists(spark, f"{root}/model"):
+        return records.model_load(spark, f"{root}/model")
+    if not stages.stage_exists(spark, f"{root}/single_model"):
+        matrix = _for_fitting(labelled_matrix(spark, source_dir, store))
+        train = matrix.filter(F.col("split") == "train")
+        model = M.fit_boosted_trees(train, TreeParams(), rounds, _positive_weight(train))
+        records.model_store(spark, model, model_feature_names(), f"{root}/single_model")
+        matrix.unpersist()
+    return records.model_load(spark, f"{root}/single_model")
+
+
 def score_risk(spark: SparkSession, source_dir: str, split: str = "test", store: str | None = None) -> DataFrame:
-    """The stored model's failure probability for every labelled readout of one split (stored once)."""
+    """The stored model's failure probability for every labelled readout of one split (stored once per model)."""
     stored = trained(spark, source_dir, store)
     root = _root(spark, source_dir, store)
-    target = f"{root}/scores_{split}"
+    target = scores_target(root, stored, split)
     if not stages.stage_exists(spark, target):
         rows = labelled_matrix(spark, source_dir, store).filter(F.col("split") == split)
         scored = M.score_risk(stored.model, rows).select(
@@ -197,11 +220,16 @@ def score_risk(spark: SparkSession, source_dir: str, split: str = "test", store:
     return stages.table_scan(spark, target)
 
 
+def scores_target(root: str, stored: records.StoredModel, split: str) -> str:
+    return f"{root}/scores_{split}/{stored.path.rsplit('/', 1)[-1]}"
+
+
 def model_store(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
-    """Saves the trained model with its feature order, loads it back, and lists the loaded inputs."""
-    stored = trained(spark, source_dir, store)
-    again = records.model_store(spark, stored.model, stored.feature_names, f"{_root(spark, source_dir, store)}/model")
-    loaded = records.model_load(spark, f"{_root(spark, source_dir, store)}/model")
+    """Saves a fitted model with its feature order, loads it back, and lists the loaded inputs."""
+    stored = any_model(spark, source_dir, store)
+    target = f"{_root(spark, source_dir, store)}/saved_model"
+    again = records.model_store(spark, stored.model, stored.feature_names, target)
+    loaded = records.model_load(spark, target)
     schema = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("feature", T.StringType()),
                            T.StructField("trees", T.IntegerType()), T.StructField("model_path", T.StringType())])
     rows = [(i, f, loaded.model.getNumTrees, again.path) for i, f in enumerate(loaded.feature_names)]
@@ -222,7 +250,7 @@ def fit_boosted_trees(spark: SparkSession, source_dir: str, store: str | None =
 def early_stopping(spark: SparkSession, source_dir: str, store: str | None = None, patience: int = 50,
                    max_rounds: int = 1000) -> DataFrame:
     """Validation log loss after each boosting round of one configuration, with the chosen round."""
-    matrix = labelled_matrix(spark, source_dir, store).persist(StorageLevel.MEMORY_AND_DISK)
+    matrix = _for_fitting(labelled_matrix(spark, source_dir, store))
     train = matrix.filter(F.col("split") == "train")
     val = matrix.filter(F.col("split") == "validation")
     res = M.early_stopping(train, val, TreeParams(), _positive_weight(train), patience, max_rounds)

@@ -8,6 +8,7 @@ exposes half a table, and no earlier file is ever deleted by the writer.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -21,6 +22,16 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def inputs_tag(spark: SparkSession, paths: list[str]) -> str:
+    """Short name for the present state of the given files: it changes when a file is added, resized or rewritten."""
+    seen = []
+    for path in paths:
+        p, fs = _fs(spark, path)
+        for st in (fs.listStatus(p) if fs.exists(p) else []):
+            seen.append(f"{st.getPath()} {st.getLen()} {st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]
+
+
 def new_version_path(target: str) -> str:
     stamp = f"{time.time_ns():020d}"
     return f"{target.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
