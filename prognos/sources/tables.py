@@ -59,6 +59,11 @@ FEATURE_CATALOG_SCHEMA = T.StructType([
     T.StructField("feature", T.StringType()),
     T.StructField("kind", T.StringType()),
 ])
+REPAIRS_SCHEMA = T.StructType([
+    T.StructField("repair_id", T.LongType()),
+    T.StructField("vehicle_id", T.LongType()),
+    T.StructField("time_step", T.DoubleType()),
+])
 
 SCHEMAS: dict[str, T.StructType] = {
     "operational_readouts": READOUTS_SCHEMA,
@@ -68,6 +73,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "attributions": ATTRIBUTIONS_SCHEMA,
     "search_trials": SEARCH_TRIALS_SCHEMA,
     "feature_catalog": FEATURE_CATALOG_SCHEMA,
+    "component_repairs": REPAIRS_SCHEMA,
 }
 
 
@@ -128,6 +134,10 @@ def specifications(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "specifications")
 
 
+def repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_source(spark, source_dir, "component_repairs")
+
+
 def risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "risk_scores")
 
