@@ -46,8 +46,7 @@ def label_coverage(readouts: DataFrame, labels: DataFrame, spec: PanelSpec = DEF
         F.count(F.lit(1)).alias("label_rows"),
         F.max(spec.label).alias("label"),
         (F.min(spec.label) != F.max(spec.label)).alias("d1"),
-        ((F.min(spec.study_length) != F.max(spec.study_length))
-         | (F.count(spec.study_length) != F.count(F.lit(1)))).alias("d2"),
+        (F.min(spec.study_length) != F.max(spec.study_length)).alias("d2"),
     )
     both = seen.join(lab, spec.entity, "full_outer")
     has_r, has_l = F.col("readouts").isNotNull(), F.col("label_rows").isNotNull()

@@ -90,7 +90,7 @@ def distributed_positions(df: DataFrame, group_cols: list[str], order_cols: list
         *[F.sum(f"_pg_t_{s}").over(before).alias(f"_pg_off_{s}") for s in sums],
     ).filter(F.col("_pg_off").isNotNull())
     joined = local.join(F.broadcast(offsets), [_PART, *group_cols], "left")
-    out = joined.withColumn(position, (F.col(_LOCAL) + F.coalesce(F.col("_pg_off"), F.lit(0))).cast("int"))
+    out = joined.withColumn(position, (F.col(_LOCAL) + F.coalesce(F.col("_pg_off"), F.lit(0))).cast("bigint"))
     for s in sums:
         out = out.withColumn(f"{s}_cum", F.col(f"_pg_cum_{s}") + F.coalesce(F.col(f"_pg_off_{s}"), F.lit(0)))
     helper = [_PART, _SEQ, _LOCAL, "_pg_off"] + [f"_pg_cum_{s}" for s in sums] + [f"_pg_off_{s}" for s in sums]
@@ -100,7 +100,7 @@ def distributed_positions(df: DataFrame, group_cols: list[str], order_cols: list
 def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column | str], position: str = "pos",
               sums: tuple[str, ...] = (), hot_rows: int | None = None,
               hot: list[tuple] | None = None) -> DataFrame:
-    """Adds ``position`` (0-based, int) and ``<s>_cum`` running sums in ``order_cols`` order per group.
+    """Adds ``position`` (0-based, bigint) and ``<s>_cum`` running sums in ``order_cols`` order per group.
 
     Ties in ``order_cols`` take consecutive positions in an unspecified order.
     ``hot`` may pass precomputed hot keys (see ``hot_groups``) to skip detection.
@@ -111,7 +111,7 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column | st
     normal, hot_part = split_hot(df, group_cols, keys)
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = normal.withColumn(position, (F.row_number().over(w) - 1).cast("int"))
+    out = normal.withColumn(position, (F.row_number().over(w) - 1).cast("bigint"))
     for s in sums:
         out = out.withColumn(f"{s}_cum", F.sum(s).over(upto))
     if hot_part is not None:

@@ -50,19 +50,19 @@ def duplicate_key_count(df: DataFrame, keys: list[str] | None = None) -> DataFra
 def _median_of_hot(hot_rows_df: DataFrame, entity: str, cols: list[str]) -> DataFrame:
     """Exact per-entity medians for very large entities, without one task per entity.
 
-    The counters are stacked to (entity, counter, value); a distributed sort
-    gives each value its rank and the one or two middle ranks are averaged the
-    way Spark's ``median`` interpolates.
+    The counters are stacked to (entity, counter, value) and counted per distinct
+    value, so a value that repeats a million times is one row.  Running counts in
+    value order locate the one or two middle ranks, averaged the way Spark's ``median`` interpolates.
     """
     long = hot_rows_df.select(
         entity,
         F.explode(F.array(*[F.struct(F.lit(c).alias("counter"), F.col(c).alias("value")) for c in cols])).alias("kv"),
     ).select(entity, "kv.counter", "kv.value").filter(F.col("value").isNotNull())
-    sizes = long.groupBy(entity, "counter").agg(F.count(F.lit(1)).alias("n"))
-    ranked = distributed_positions(long, [entity, "counter"], [F.col("value")], position="r")
-    mid = ranked.join(sizes, [entity, "counter"]).filter(
-        (F.col("r") == F.floor((F.col("n") - 1) / 2)) | (F.col("r") == F.floor(F.col("n") / 2))
-    )
+    counts = long.groupBy(entity, "counter", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = distributed_positions(counts, [entity, "counter"], [F.col("value")], position="_r", sums=("n",))
+    sizes = ranked.groupBy(entity, "counter").agg(F.sum("n").alias("size"))
+    low, high = F.floor((F.col("size") - 1) / 2), F.floor(F.col("size") / 2)
+    mid = ranked.join(sizes, [entity, "counter"]).filter((F.col("n_cum") > low) & (F.col("n_cum") - F.col("n") <= high))
     med = mid.groupBy(entity, "counter").agg(
         F.when(F.count(F.lit(1)) == 1, F.first("value"))
         .otherwise(F.min("value") * 0.5 + F.max("value") * 0.5).alias("median")

@@ -169,4 +169,4 @@ def order_series(df: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows: int |
     """0-based readout number of each row in its truck's time order."""
     numbered = positions(df.select(spec.entity, spec.time), [spec.entity], [F.col(spec.time)],
                          position="readout_no", hot_rows=hot_rows, hot=hot)
-    return numbered.select(spec.entity, spec.time, "readout_no")
+    return numbered.select(spec.entity, spec.time, F.col("readout_no").cast("int").alias("readout_no"))

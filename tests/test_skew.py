@@ -43,6 +43,14 @@ def test_group_median_hot_path(readouts):
     assert_same_rows(hot, _rows(base), tol=0)
 
 
+def test_hot_median_of_mostly_equal_values(spark):
+    values = [5.0] * 80 + [1.0, 2.0, None, 9.0]
+    df = spark.createDataFrame([(1, v) for v in values] + [(2, v) for v in [1.0] * 50 + [4.0] * 50 + [None]], "vehicle_id long, c double")
+    filled = Q.impute_group_median(df, "vehicle_id", ["c"], hot_rows=10)
+    assert_same_rows(filled, _rows(Q.impute_group_median(df, "vehicle_id", ["c"])), tol=0)
+    assert filled.filter("vehicle_id = 2 AND c = 2.5").count() == 1
+
+
 @pytest.mark.parametrize("block", [7, 25, 1000])
 def test_rolling_windows_hot_path(readouts, block):
     base = S.counter_windows(readouts)
