@@ -23,6 +23,9 @@ from prognos.llm import sketch
 from prognos.llm.words import (GRAM_BASES, SPACED, Words, as_bytes, chunks, gram_hashes, sliding, split_words,
                                word_hashes)
 
+#: Text bytes per anchor in ordinary prose with 20-word windows; only sizes the sketch.
+BYTES_PER_ANCHOR = 40
+
 
 def _anchors(hashes: np.ndarray, valid: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """(anchor of each window, hashes of all word runs that are an anchor of some window in ``valid``)."""
@@ -78,7 +81,7 @@ def _kept_text(data: bytes, start: np.ndarray, end: np.ndarray, keep: np.ndarray
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", window: int = 20,
-                   sketch_bits: int = sketch.DEFAULT_BITS, joiner: str | None = None) -> DataFrame:
+                   sketch_bits: int | None = None, joiner: str | None = None) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, plus ``n_words`` and ``n_removed`` (bigint).
 
     Words are runs of anything but ASCII white space.  Texts without a repeat are
@@ -86,6 +89,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     joined by that string.  A NULL text stays NULL with 0 words (empty with ``joiner``).
     Texts shorter than a window are never cut.  Rows that share an id are copies of one
     document and all keep its first occurrences; rows without an id are neither cut nor compared.
+    The sketch is sized from the amount of text unless ``sketch_bits`` is given; its size never changes the result.
     """
     spark = docs.sparkSession
     rows = docs.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
@@ -97,6 +101,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             if valid.any():
                 yield _anchors(hashes, valid, window)[1]
 
+    if sketch_bits is None:
+        size = rows.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
+        sketch_bits = sketch.bits_for(size // BYTES_PER_ANCHOR)
     repeated = sketch.build(rows, anchors_of, sketch_bits)
 
     def suspects(batches):

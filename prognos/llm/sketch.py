@@ -3,9 +3,9 @@
 Each task sketches its own keys; the partial sketches travel as sorted cell
 lists, one per slice of the cell space, and are merged slice by slice with
 counters that stop at two.  What remains is one bit per cell (``repeated``), so
-the merged sketch has a fixed size, 2**bits / 8 bytes per row (16 MB at the
-default), however large the corpus is, and can be sent to every task.  When
-far more keys than cells were added, most keys look repeated: the exact pass
+the merged sketch takes 2**bits / 8 bytes per row and can be sent to every task.
+``bits_for`` sizes it for the expected number of keys, between 16 MB and 128 MB per row.
+With far more keys than cells, most keys look repeated: the exact pass
 that follows then has more to do, but its result stays the same.
 """
 
@@ -19,13 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS = 2
-DEFAULT_BITS = 27
+#: Smallest and largest sketch; every worker holds ROWS * 2**bits / 8 bytes.
+MIN_BITS, MAX_BITS = 27, 30
 SLICE_BITS = 21
 #: Keys gathered by a task before it emits their cells.
 FLUSH_KEYS = 2_000_000
 _ROW_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
+def bits_for(keys: int) -> int:
+    """Sketch size with at least four cells per key, within the bounds."""
+    return min(MAX_BITS, max(MIN_BITS, (4 * keys).bit_length()))
+
+
 def cells(keys: np.ndarray, row: int, bits: int) -> np.ndarray:
     """The key's cell in one row of the sketch."""
     return (keys * np.uint64(_ROW_FACTORS[row])) >> np.uint64(64 - bits)
@@ -76,7 +82,7 @@ class RepeatSketch:
         return out
 
 
-def build(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int = DEFAULT_BITS) -> RepeatSketch:
+def build(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int = MIN_BITS) -> RepeatSketch:
     """Sketches the keys that ``keys_of`` yields for every batch of ``rows``."""
 
     def partial(batches):
