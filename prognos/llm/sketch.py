@@ -55,16 +55,25 @@ def _cell_lists(keys: np.ndarray, bits: int) -> pa.RecordBatch:
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[int, np.ndarray] = {}
+    """One row per slice from cell lists sorted by slice; holds the counters of one slice at a time."""
+    part, seen = None, np.zeros(1 << SLICE_BITS, dtype=np.uint8)
+
+    def finished():
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(seen > 1).tobytes()], pa.binary())],
+                                          names=["slice", "repeated"])
+
     for batch in batches:
-        for part, once, more in zip(*(c.to_pylist() for c in batch.columns)):
-            seen = counts.setdefault(part, np.zeros(1 << SLICE_BITS, dtype=np.uint8))
+        for next_part, once, more in zip(*(c.to_pylist() for c in batch.columns)):
+            if next_part != part:
+                if part is not None:
+                    yield finished()
+                part = next_part
+                seen[:] = 0
             at = np.frombuffer(once, dtype=np.uint32)
             seen[at] = np.minimum(seen[at] + 1, 2)
             seen[np.frombuffer(more, dtype=np.uint32)] = 2
-    for part, seen in counts.items():
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(seen > 1).tobytes()], pa.binary())],
-                                         names=["slice", "repeated"])
+    if part is not None:
+        yield finished()
 
 
 class RepeatSketch:
@@ -98,7 +107,7 @@ def build(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarr
             yield _cell_lists(np.concatenate(held), bits)
 
     lists = rows.mapInArrow(partial, "slice int, once binary, more binary")
-    merged = lists.repartition(F.col("slice")).mapInArrow(_merge, "slice int, repeated binary")
+    merged = lists.repartition(F.col("slice")).sortWithinPartitions("slice").mapInArrow(_merge, "slice int, repeated binary")
     table = np.zeros((ROWS, (1 << bits) // 8), dtype=np.uint8)
     flat, size = table.reshape(-1), (1 << SLICE_BITS) // 8
     for r in merged.toLocalIterator():

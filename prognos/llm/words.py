@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in chunks of about this many bytes (a longer text is a chunk of its own).
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 BYTE_BASE = 0x9E3779B97F4A7C15
 GRAM_BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
