@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import argparse
 
-from prognos.plans import cleaning, evaluation, explaining, features, ingest, labelling, pipeline, reporting, training
+from prognos.plans import cleaning, evaluation, explaining, features, ingest, labelling, pipeline, reporting, training, upkeep
 from prognos.session import build_session
 from prognos.streaming import usage_trend
 
-MODULES = (cleaning, features, labelling, evaluation, reporting, ingest, training, explaining, pipeline, usage_trend)
+MODULES = (cleaning, features, labelling, evaluation, reporting, ingest, training, explaining, pipeline, upkeep,
+           usage_trend)
 
 
 def find_job(name: str):
