@@ -244,10 +244,12 @@ def feature_columns(spec: PanelSpec = DEFAULT_SPEC) -> list[str]:
     return cols
 
 
-def feature_table(readouts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows: int | None = None) -> DataFrame:
+def feature_table(readouts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows: int | None = None,
+                  last_only: bool = False) -> DataFrame:
     """Clean readouts plus the 62 derived columns, from one window pass per truck.
 
     Hot trucks are found once and shared by the median fill and the windows.
+    With ``last_only`` just each truck's last readout is returned.
     """
     hot = hot_groups(readouts.select(spec.entity), [spec.entity], hot_rows)
     clean = quality.clean_readouts(readouts, spec, hot_rows=hot_rows, hot=hot)
@@ -255,16 +257,14 @@ def feature_table(readouts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows:
     items = [Rolling(c) for c in spec.counters] + [Rolling(f"{g}_mean_index") for g in spec.histograms]
     keep = [spec.entity, spec.time, *spec.sensors, *hist_ops.shape_names(spec)]
     framed = rolling_frame(shaped, items, raw_order(spec), 5, spec.entity, spec.time, totals=True,
-                           keep=keep, hot_rows=hot_rows, hot=hot)
+                           keep=keep, hot_rows=hot_rows, hot=hot, last_only=last_only)
     return framed.select(*feature_columns(spec))
 
 
 def build_feature_table(spark: SparkSession, source_dir: str, store: str | None = None,
                         hot_rows: int | None = None) -> DataFrame:
     """Cleaning, counter and histogram features end to end; stores and returns the 169-column table."""
-    from prognos.session import store_dir
-
-    target = f"{store or store_dir(spark, source_dir)}/features"
+    target = f"{stages.current_root(spark, source_dir, store)}/features"
     feats = feature_table(_raw(spark, source_dir), hot_rows=hot_rows)
     stages.table_replace(feats, target, verify=verify_features)
     return stages.table_scan(spark, target)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prognos.operators import labels as L
 from prognos.plans.sqlparts import FOLDS, LABELLED, SPLITS, TRUCK_LABELS
-from prognos.session import store_dir
 from prognos.sources import stages, tables
 
 
@@ -63,7 +62,7 @@ FOLD_SPLITS_SQL = SPLITS
 
 def holdout_store(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Stores every labelled truck's fold and split, replacing any earlier holdout, and reads it back."""
-    target = f"{store or store_dir(spark, source_dir)}/holdout"
+    target = f"{stages.current_root(spark, source_dir, store)}/holdout"
     stages.table_replace(fold_splits(spark, source_dir), target)
     return stages.table_scan(spark, target)
 

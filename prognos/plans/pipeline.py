@@ -83,11 +83,11 @@ def maintenance_run(spark: SparkSession, source_dir: str, store: str | None = No
     if not stages.stage_exists(spark, f"{root}/sources/specifications"):
         ingest.ingest_sources(spark, source_dir, root)
     stored = training.trained(spark, source_dir, root)
-    troot = training._root(spark, source_dir, root)
+    troot = stages.current_root(spark, source_dir, root)
     run = stored.path.rsplit("/", 1)[-1]
     for split in ("validation", "test"):
         training.score_risk(spark, source_dir, split, root)
-    if not stages.stage_exists(spark, f"{troot}/attribution_waterfall"):
+    if not stages.stage_exists(spark, f"{explaining.explained_root(spark, source_dir, run, root)}/attribution_waterfall"):
         explaining.explain_holdout(spark, source_dir, root)
     scores = None
     for split in ("validation", "test"):

@@ -23,10 +23,12 @@ from pyspark.sql import types as T
 from prognos.operators import evaluation as E
 from prognos.operators import labels as L
 from prognos.operators import model as M
+from prognos.operators.ordering import distributed_positions
 from prognos.operators.search import PARAM_NAMES, TreeParams, sample_configurations
 from prognos.plans.evaluation import METRICS_SCHEMA
-from prognos.plans.features import feature_table, verify_features
-from prognos.session import checkpoint_dir, store_dir
+from prognos.plans.features import build_feature_table, feature_table
+from prognos.plans.labelling import holdout_store
+from prognos.session import checkpoint_dir
 from prognos.sources import records, stages, tables
 from prognos.spec import model_feature_names
 
@@ -49,12 +51,6 @@ TRIALS_SCHEMA = T.StructType([
 FIT_ROWS_PER_TASK = 20_000
 
 
-def _root(spark: SparkSession, source_dir: str, store: str | None) -> str:
-    """Folder of everything learned from the present source files; changed files start a new one."""
-    tag = stages.inputs_tag(spark, [tables.table_path(source_dir, t) for t in ("operational_readouts", "time_to_event")])
-    return f"{store or store_dir(spark, source_dir)}/training/{tag}"
-
-
 def _for_fitting(matrix: DataFrame) -> DataFrame:
     """``matrix`` persisted in partitions of a size that suits tree fits."""
     parts = max(1, -(-matrix.select("label").count() // FIT_ROWS_PER_TASK))
@@ -68,16 +64,12 @@ def labelled_matrix(spark: SparkSession, source_dir: str, store: str | None = No
     built from stored data and persisted for the many fits that read it.
     """
     checkpoint_dir(spark)  # tree fits cut their lineage every few rounds
-    root = _root(spark, source_dir, store)
-    readouts = tables.readouts(spark, source_dir)
-    labels = tables.labels(spark, source_dir)
-    if not stages.stage_exists(spark, f"{root}/features"):
-        stages.table_replace(feature_table(readouts), f"{root}/features", verify=verify_features)
-    if not stages.stage_exists(spark, f"{root}/holdout"):
-        stages.table_replace(L.holdout(readouts.select("vehicle_id"), labels), f"{root}/holdout")
-    feats = stages.table_scan(spark, f"{root}/features")
-    splits = stages.table_scan(spark, f"{root}/holdout")
-    labelled = L.labelled_with_split(feats, labels, splits)
+    root = stages.current_root(spark, source_dir, store)
+    feats = (stages.table_scan(spark, f"{root}/features") if stages.stage_exists(spark, f"{root}/features")
+             else build_feature_table(spark, source_dir, store))
+    splits = (stages.table_scan(spark, f"{root}/holdout") if stages.stage_exists(spark, f"{root}/holdout")
+              else holdout_store(spark, source_dir, store))
+    labelled = L.labelled_with_split(feats, tables.labels(spark, source_dir), splits)
     return M.feature_matrix(labelled, model_feature_names(), extra=("split",))
 
 
@@ -143,7 +135,7 @@ def _best_trial(trials: list[dict]) -> dict:
 def train_and_evaluate(spark: SparkSession, source_dir: str, store: str | None = None, n_iter: int = 30,
                        seed: int = 42, patience: int = 50, max_rounds: int = 1000, parallelism: int = 8) -> DataFrame:
     """Runs the whole training step and returns its one-row metrics record (also stored)."""
-    root = _root(spark, source_dir, store)
+    root = stages.current_root(spark, source_dir, store)
     matrix = _for_fitting(labelled_matrix(spark, source_dir, store))
     train = matrix.filter(F.col("split") == "train")
     val = matrix.filter(F.col("split") == "validation")
@@ -187,7 +179,7 @@ def train_and_evaluate(spark: SparkSession, source_dir: str, store: str | None =
 
 def trained(spark: SparkSession, source_dir: str, store: str | None = None) -> records.StoredModel:
     """The stored model of the training step, training first when none is stored."""
-    root = _root(spark, source_dir, store)
+    root = stages.current_root(spark, source_dir, store)
     if not stages.stage_exists(spark, f"{root}/model"):
         train_and_evaluate(spark, source_dir, store)
     return records.model_load(spark, f"{root}/model")
@@ -195,7 +187,7 @@ def trained(spark: SparkSession, source_dir: str, store: str | None = None) -> r
 
 def any_model(spark: SparkSession, source_dir: str, store: str | None = None, rounds: int = 50) -> records.StoredModel:
     """The training step's model if it is stored, else one fitted with default parameters (also stored)."""
-    root = _root(spark, source_dir, store)
+    root = stages.current_root(spark, source_dir, store)
     if stages.stage_exists(spark, f"{root}/model"):
         return records.model_load(spark, f"{root}/model")
     if not stages.stage_exists(spark, f"{root}/single_model"):
@@ -210,7 +202,7 @@ def any_model(spark: SparkSession, source_dir: str, store: str | None = None, ro
 def score_risk(spark: SparkSession, source_dir: str, split: str = "test", store: str | None = None) -> DataFrame:
     """The stored model's failure probability for every labelled readout of one split (stored once per model)."""
     stored = trained(spark, source_dir, store)
-    root = _root(spark, source_dir, store)
+    root = stages.current_root(spark, source_dir, store)
     target = scores_target(root, stored, split)
     if not stages.stage_exists(spark, target):
         rows = labelled_matrix(spark, source_dir, store).filter(F.col("split") == split)
@@ -224,10 +216,23 @@ def scores_target(root: str, stored: records.StoredModel, split: str) -> str:
     return f"{root}/scores_{split}/{stored.path.rsplit('/', 1)[-1]}"
 
 
+def fleet_scoring(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Every truck's latest readout scored with the stored model, the truck most likely to fail first.
+
+    Trucks without a label row are scored, too.  A truck's features come from its whole history.
+    """
+    stored = trained(spark, source_dir, store)
+    latest = feature_table(tables.readouts(spark, source_dir), last_only=True)
+    matrix = M.feature_matrix(latest.withColumn("in_study_repair", F.lit(None)), stored.feature_names)
+    scored = M.score_risk(stored.model, matrix).select("vehicle_id", "time_step", "risk")
+    ranked = distributed_positions(scored, [], [F.desc("risk"), "vehicle_id"], position="rank")
+    return ranked.withColumn("rank", F.col("rank") + 1)
+
+
 def model_store(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Saves a fitted model with its feature order, loads it back, and lists the loaded inputs."""
     stored = any_model(spark, source_dir, store)
-    target = f"{_root(spark, source_dir, store)}/saved_model"
+    target = f"{stages.current_root(spark, source_dir, store)}/saved_model"
     again = records.model_store(spark, stored.model, stored.feature_names, target)
     loaded = records.model_load(spark, target)
     schema = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("feature", T.StringType()),
@@ -263,7 +268,7 @@ def early_stopping(spark: SparkSession, source_dir: str, store: str | None = Non
 def random_search_job(spark: SparkSession, source_dir: str, store: str | None = None, n_iter: int = 30,
                       seed: int = 42, parallelism: int = 8) -> DataFrame:
     """The trial log of the 30-configuration search (stored by the training step)."""
-    root = _root(spark, source_dir, store)
+    root = stages.current_root(spark, source_dir, store)
     if not stages.stage_exists(spark, f"{root}/trials"):
         train_and_evaluate(spark, source_dir, store, n_iter=n_iter, seed=seed, parallelism=parallelism)
     return stages.table_scan(spark, f"{root}/trials")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prognos.operators import alarms, leaks, repairs
+from prognos.operators import alarms, calibration, leaks, repairs
 from prognos.operators.labels import entity_labels, truck_labels
 from prognos.plans.evaluation import scored, thresholds
 from prognos.plans.features import feature_table
@@ -22,6 +22,11 @@ def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     return alarms.threshold_sweep(scored(spark, source_dir))
 
 
+def risk_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each run's test scores corrected to match failure rates, beside the failures seen."""
+    return calibration.calibrate_risk(scored(spark, source_dir))
+
+
 def truck_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each held-out truck's risk is rising: its slope over the readouts, per run."""
     return alarms.risk_trend(_test_scores(spark, source_dir), truck_labels(tables.labels(spark, source_dir)))

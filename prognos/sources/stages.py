@@ -15,6 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from prognos.session import store_dir
+from prognos.sources.tables import table_path
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -32,6 +35,12 @@ def inputs_tag(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]
 
 
+def current_root(spark: SparkSession, source_dir: str, store: str | None = None) -> str:
+    """Folder of everything derived from the present readouts and labels; changed source files start a new one."""
+    tag = inputs_tag(spark, [table_path(source_dir, t) for t in ("operational_readouts", "time_to_event")])
+    return f"{store or store_dir(spark, source_dir)}/training/{tag}"
+
+
 def new_version_path(target: str) -> str:
     stamp = f"{time.time_ns():020d}"
     return f"{target.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"

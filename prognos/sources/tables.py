@@ -8,7 +8,7 @@ with a header and the same declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 from prognos.functions.numeric import nan_to_null_sql
@@ -89,6 +89,21 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     ])
 
 
+def _csv_reader(spark: SparkSession, schema: T.StructType | None) -> DataFrameReader:
+    """Reader of CSV with a header line and doubled quotes; a field that doesn't fit its type fails the read.
+
+    Only an unquoted empty field is NULL; ``""`` is an empty text.  Texts may hold
+    line breaks, so files with text columns are read whole by one task each; all others are split.
+    """
+    # Naming a NULL marker that no text holds keeps quoted empty texts apart from empty fields.
+    reader = spark.read.option("header", True).option("escape", '"').option("nullValue", "\0").option("mode", "FAILFAST")
+    if schema is None:
+        return reader.option("inferSchema", True)
+    if any(isinstance(f.dataType, T.StringType) for f in schema.fields):
+        reader = reader.option("multiLine", True).option("lineSep", "\n")
+    return reader.schema(schema)
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Reads one source table with its declared schema, NaN stored as NULL.
 
@@ -98,7 +113,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
     """
     schema = SCHEMAS[name]
     if fmt == "csv":
-        raw = spark.read.schema(schema).option("header", True).csv(f"{source_dir.rstrip('/')}/{name}.csv")
+        raw = _csv_reader(spark, schema).csv(f"{source_dir.rstrip('/')}/{name}.csv")
     else:
         raw = spark.read.parquet(table_path(source_dir, name))
     physical = {f.name: f.dataType for f in raw.schema.fields}
@@ -117,9 +132,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
 
 def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSV with a header row; declared schema when given, else inferred types."""
-    r = spark.read.option("header", True)
-    r = r.schema(schema) if schema is not None else r.option("inferSchema", True)
-    return nan_as_null(r.csv(path))
+    return nan_as_null(_csv_reader(spark, schema).csv(path))
 
 
 def readouts(spark: SparkSession, source_dir: str) -> DataFrame:

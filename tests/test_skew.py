@@ -117,3 +117,13 @@ def test_hot_threshold_from_session_setting(spark, readouts):
     finally:
         spark.conf.unset(O.HOT_ROWS_CONF)
     assert O.hot_groups(readouts, ["vehicle_id"]) == []
+
+
+def test_last_readouts_of_hot_trucks(spark, sf001):
+    readouts = tables.readouts(spark, sf001).filter("vehicle_id % 7 = 3")
+    plain = feature_table(readouts, last_only=True).drop("mean_time_step")
+    split = feature_table(readouts, last_only=True, hot_rows=40).drop("mean_time_step")
+    rounded = lambda df: sorted(tuple(round(v, 5) if isinstance(v, float) else v for v in r) for r in df.select(
+        "vehicle_id", "time_step", "s171_0", "s171_0_rolling_mean", "s171_0_delta", "readout_count").fillna(-1).collect())
+    assert rounded(plain) == rounded(split)
+    assert plain.count() == readouts.select("vehicle_id").distinct().count()

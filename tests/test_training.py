@@ -13,7 +13,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from prognos.plans import explaining, labelling, pipeline, training
+from prognos.plans import explaining, features, labelling, pipeline, training
 from prognos.operators.treeshap import ensemble_from_saved
 from prognos.sources import records, stages
 from prognos.spec import model_feature_names
@@ -36,7 +36,7 @@ def test_metrics_record(store):
 
 def test_stored_artifacts(spark, sf001, store):
     root, _ = store
-    troot = training._root(spark, sf001, root)
+    troot = stages.current_root(spark, sf001, root)
     for name in ("features", "holdout", "model", "metrics", "trials", "class_counts", "baseline"):
         assert stages.stage_exists(spark, f"{troot}/{name}"), name
     holdout = stages.table_scan(spark, f"{troot}/holdout")
@@ -83,7 +83,7 @@ def test_attributions_add_up_to_log_odds(spark, sf001, store):
     ens = ensemble_from_saved(spark, stored.model_path, stored.model.treeWeights)
     used = {int(f) for t in ens.trees for f in t.feature[t.left >= 0]}
     assert all(r["phi"][j] == 0.0 for r in attrs for j in range(165) if j not in used)
-    troot = training._root(spark, sf001, root)
+    troot = explaining.explained_root(spark, sf001, stored.path.rsplit("/", 1)[-1], root)
     assert stages.table_scan(spark, f"{troot}/attribution_waterfall").count() == 10
     assert stages.table_scan(spark, f"{troot}/attribution_summary").count() == 20
 
@@ -94,24 +94,45 @@ def test_reports_and_resumable_pipeline(spark, sf001, store):
     assert set(listing) == {"risk_band_summary", "inspection_queue", "risk_timeline", "inspection_value",
                             "results_summary", "run_metrics"}
     assert listing["risk_band_summary"] == 3 and listing["run_metrics"] == 1
-    models = len(stages.committed_versions(spark, f"{training._root(spark, sf001, root)}/model"))
+    models = len(stages.committed_versions(spark, f"{stages.current_root(spark, sf001, root)}/model"))
     first = {r["report"] for r in pipeline.maintenance_run(spark, sf001, store=root).collect()}
     assert first == set(listing) - {"run_metrics"}
     pipeline.maintenance_run(spark, sf001, store=root)
-    assert len(stages.committed_versions(spark, f"{training._root(spark, sf001, root)}/model")) == models
+    assert len(stages.committed_versions(spark, f"{stages.current_root(spark, sf001, root)}/model")) == models
 
 
 def test_changed_sources_start_a_new_training_folder(spark, tmp_path):
     for name in ("operational_readouts", "time_to_event"):
         spark.range(5).write.parquet(str(tmp_path / f"{name}.parquet"))
-    before = training._root(spark, str(tmp_path), "store")
-    assert before == training._root(spark, str(tmp_path), "store")
+    before = stages.current_root(spark, str(tmp_path), "store")
+    assert before == stages.current_root(spark, str(tmp_path), "store")
     spark.range(3).write.mode("append").parquet(str(tmp_path / "operational_readouts.parquet"))
-    assert before != training._root(spark, str(tmp_path), "store")
+    assert before != stages.current_root(spark, str(tmp_path), "store")
 
 
 def test_scores_belong_to_one_model(spark, sf001, store):
     root, _ = store
     stored = training.trained(spark, sf001, root)
-    again = records.model_store(spark, stored.model, stored.feature_names, f"{training._root(spark, sf001, root)}/model")
+    again = records.model_store(spark, stored.model, stored.feature_names, f"{stages.current_root(spark, sf001, root)}/model")
     assert training.scores_target("r", again, "test") != training.scores_target("r", stored, "test")
+
+
+def test_fleet_scoring_ranks_every_truck_by_its_latest_readout(spark, sf001, store):
+    root, _ = store
+    fleet = training.fleet_scoring(spark, sf001, root).collect()
+    latest = {r[0]: r[1] for r in spark.read.parquet(f"{sf001}/operational_readouts.parquet").groupBy("vehicle_id").agg(F.max("time_step")).collect()}
+    assert {r["vehicle_id"]: r["time_step"] for r in fleet} == latest and len(fleet) == len(latest)
+    assert [r["rank"] for r in sorted(fleet, key=lambda r: (-r["risk"], r["vehicle_id"]))] == list(range(1, len(fleet) + 1))
+    scores = {}
+    for r in training.score_risk(spark, sf001, "test", root).collect():
+        scores.setdefault((r["vehicle_id"], r["time_step"]), set()).add(r["risk"])
+    shared = [r for r in fleet if (r["vehicle_id"], r["time_step"]) in scores]
+    assert shared and all(r["risk"] in scores[r["vehicle_id"], r["time_step"]] for r in shared)
+
+
+def test_jobs_share_one_feature_table_and_one_holdout(spark, sf001, store):
+    root, _ = store
+    troot = stages.current_root(spark, sf001, root)
+    labelling.holdout_store(spark, sf001, root)
+    features.build_feature_table(spark, sf001, root)
+    assert [len(stages.committed_versions(spark, f"{troot}/{name}")) for name in ("holdout", "features")] == [2, 2]

@@ -8,7 +8,7 @@ import os
 import pandas as pd
 import pytest
 
-from prognos.operators import alarms, leaks, repairs
+from prognos.operators import alarms, calibration, leaks, repairs
 from prognos.plans import upkeep
 from tests.conftest import data_root
 
@@ -118,3 +118,13 @@ def test_leaks_of_constant_features_have_no_correlation(spark):
     trucks = spark.createDataFrame([(1, 1, 3.0), (2, 0, 4.0)], "vehicle_id long, in_study_repair int, study_length double")
     catalog = spark.createDataFrame([("flat",)], "feature string")
     assert rows(leaks.leak_audit(features, trucks, catalog)) == [("flat", 2, 0.5, None, True)]
+
+
+def test_calibrated_risk_follows_validation_failures(spark):
+    scored = spark.createDataFrame(
+        [("a", "validation", 1, 0.0, r, y) for r, y in ((0.1, 0), (0.2, 1), (0.3, 0), (0.4, 1))]
+        + [("a", "test", 2, 0.0, r, y) for r, y in ((0.05, 0), (0.25, 1), (0.25, 0), (0.35, 1), (0.9, 1))]
+        + [("b", "test", 2, 0.0, 0.5, 1)], SCORE)
+    got = [(r[0], r[1], r[2], r[3], round(r[4], 9)) for r in calibration.calibrate_risk(scored).orderBy("risk").collect()]
+    assert got == [("a", 0.05, 1, 0, 0.0), ("a", 0.25, 2, 1, 0.5), ("a", 0.35, 1, 1, 0.75), ("a", 0.9, 1, 1, 1.0)]
+    assert calibration.calibrate_risk(scored.limit(0)).collect() == []
