@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prognos.functions.numeric import ratio, ratio_or_zero
-from prognos.operators.ordering import first_per_group, positions
+from prognos.operators.ordering import computed_once, first_per_group, positions
 
 F1_EPS = 1e-9
 
@@ -24,6 +24,13 @@ def scored_rows(scores: DataFrame, truck_labels: DataFrame, entity: str = "vehic
     return scores.distinct().join(truck_labels.select(entity, F.col(label).alias("label")), entity, "inner")
 
 
+def _score_points(scored: DataFrame, group_cols: list[str], score: str, label: str) -> DataFrame:
+    """Rows, positives and negatives per group and distinct score."""
+    y = F.col(label)
+    return computed_once(scored.groupBy(*group_cols, F.col(score).alias("threshold")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")))
+
+
 def pr_curve(scored: DataFrame, group_cols: list[str], score: str = "risk", label: str = "label",
              hot_rows: int | None = None) -> DataFrame:
     """Precision and recall at each distinct score used as threshold, per group.
@@ -31,9 +38,10 @@ def pr_curve(scored: DataFrame, group_cols: list[str], score: str = "risk", labe
     Rows are first reduced to one per (group, score) with its positive and
     negative counts; running sums in descending score order give tp and fp.
     """
-    y = F.col(label)
-    points = scored.groupBy(*group_cols, F.col(score).alias("threshold")).agg(
-        F.count_if(y == 1).cast("bigint").alias("pos"), F.count_if(y == 0).cast("bigint").alias("neg"))
+    return _curve(_score_points(scored, group_cols, score, label), group_cols, hot_rows)
+
+
+def _curve(points: DataFrame, group_cols: list[str], hot_rows: int | None) -> DataFrame:
     cum = positions(points, group_cols, [F.col("threshold").desc()], position="_pt", sums=("pos", "neg"),
                     hot_rows=hot_rows)
     totals = points.groupBy(*group_cols).agg(F.sum("pos").alias("_P"))
@@ -54,11 +62,10 @@ def average_precision(scored: DataFrame, group_cols: list[str], score: str = "ri
     The recall step at a point is its positive count over all positives, so the
     sum is a plain aggregation over the curve.
     """
-    curve = pr_curve(scored, group_cols, score, label, hot_rows)
-    ap = curve.groupBy(*group_cols).agg(
+    points = _score_points(scored, group_cols, score, label)
+    ap = _curve(points, group_cols, hot_rows).groupBy(*group_cols).agg(
         F.sum(F.col("pos") * F.col("precision")).alias("_s"), F.sum("pos").alias("_P"))
-    sizes = scored.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("rows"),
-                                            F.count_if(F.col(label) == 1).cast("bigint").alias("positives"))
+    sizes = points.groupBy(*group_cols).agg(F.sum("rows").alias("rows"), F.sum("pos").alias("positives"))
     return sizes.join(ap, group_cols, "left").select(
         *group_cols, "rows", "positives", ratio(F.col("_s"), F.col("_P")).alias("average_precision"))
 

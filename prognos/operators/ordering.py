@@ -47,6 +47,12 @@ def hot_groups(df: DataFrame, group_cols: list[str], hot_rows: int | None = None
     return [tuple(r[c] for c in group_cols) for r in counted.select(*group_cols).collect()]
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` stored in the checkpoint folder, for reduced inputs that several steps read."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def keys_frame(df: DataFrame, group_cols: list[str], keys: list[tuple]) -> DataFrame:
     """The given group keys as a DataFrame typed like ``df``'s columns."""
     fields = [df.schema[c] for c in group_cols]

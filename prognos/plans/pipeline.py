@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from prognos.operators import evaluation as E
 from prognos.operators import reports as R
 from prognos.operators.labels import truck_labels
+from prognos.operators.ordering import computed_once
 from prognos.plans import explaining, ingest, training
 from prognos.plans.evaluation import run_metrics
 from prognos.session import store_dir
@@ -27,11 +28,11 @@ def report_tables(scores: DataFrame, labels: DataFrame, trials: DataFrame | None
     threshold, winning trial) is one of the tables.
     """
     lab = truck_labels(labels)
-    test = scores.filter(F.col("split") == "test").distinct()
+    test = computed_once(scores.filter(F.col("split") == "test").distinct())
     mean_risk = R.entity_mean_risk(test, lab)
     peaks = R.peak_risk(test, lab)
     cohort = R.timeline_cohort(peaks)
-    scored = E.scored_rows(scores, lab)
+    scored = computed_once(E.scored_rows(scores, lab))
     val = scored.filter(F.col("split") == "validation")
     thr = E.best_f1_threshold(E.pr_curve(val, ["run_id"]), ["run_id"])
     tst = scored.filter(F.col("split") == "test").join(thr.select("run_id", "threshold"), "run_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from prognos.operators import attribution as A
 from prognos.operators import reports as R
 from prognos.operators.labels import truck_labels
+from prognos.operators.ordering import computed_once
 from prognos.operators.search import select_best as pick_best
 from prognos.plans.sqlparts import COHORT, EVEN_SAMPLE, MEAN_RISK, PEAK_RISK, TEST_SCORES, TOP_FAILED, TRUCK_LABELS
 from prognos.sources import tables
@@ -97,7 +98,7 @@ TOP_FAILED_SQL = TOP_FAILED
 
 def evenly_spaced_sample(spark: SparkSession, source_dir: str, total: int = 18, failed: int = 6) -> DataFrame:
     """Healthy trucks at evenly spaced peak-risk ranks filling each run's timeline cohort."""
-    peaks = _peaks(spark, source_dir)
+    peaks = computed_once(_peaks(spark, source_dir))
     first = R.top_failed(peaks, failed).groupBy("run_id").agg(F.count(F.lit(1)).alias("_f"))
     picks = peaks.select("run_id").distinct().join(first, "run_id", "left").select(
         "run_id", (F.lit(total) - F.coalesce(F.col("_f"), F.lit(0))).alias("m"))
