@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,17 +47,31 @@ def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return out
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """An order-keeping number for a column: itself, or the first six bytes of a string; NULL is the smallest."""
+def _text_cuts(df: DataFrame, text: Column, parts: int) -> list[str]:
+    """The values of ``text`` at which the rows, in order of the whole text, pass each of ``parts`` equal shares."""
+    checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(text.alias("value")).agg(F.count("*").alias("n")).orderBy("value").withColumn("part", F.spark_partition_id()).checkpoint()
+    sizes = sorted(counts.groupBy("part").agg(F.sum("n").alias("n")).collect())        # one row per partition
+    starts = np.concatenate(([0], np.cumsum([r["n"] for r in sizes], dtype=np.int64))).tolist()
+    before = df.sparkSession.createDataFrame([(r["part"], int(s)) for r, s in zip(sizes, starts)], "part int, before bigint")
+    end = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    share = lambda rows: F.floor(rows * parts / F.lit(max(1, int(starts[-1]))))
+    ends = counts.join(F.broadcast(before), "part").select("value", "n", end.alias("end"))
+    return sorted(r["value"] for r in ends.filter(share(F.col("end")) > share(F.col("end") - F.col("n"))).select("value").collect())
+
+
+def _as_number(df: DataFrame, name: str, parts: int) -> Column:
+    """An order-keeping number for a column: itself, or how many of a text column's cuts it reaches; NULL is the smallest."""
     if isinstance(df.schema[name].dataType, T.StringType):
-        start = F.rpad(F.hex(F.substring(F.encode(F.col(name), "UTF-8"), 1, 6)), 12, "0")
-        return F.coalesce(F.conv(start, 16, 10).cast("double"), F.lit(-1.0))
+        text = F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit(""))                # NULL comes before the empty text
+        cuts = _text_cuts(df, text, parts)
+        return sum((F.when(text >= F.lit(c), 1.0).otherwise(0.0) for c in cuts), F.lit(0.0))
     return F.coalesce(F.col(name).cast("double"), F.lit(float("-inf")))
 
 
 def curve_positions(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
     """``df`` plus ``curve``, the Hilbert index of its quantised ``dimensions``."""
-    numbers = df.select("*", *[_as_number(df, c).alias(f"_d{i}") for i, c in enumerate(dimensions)])
+    numbers = df.select("*", *[_as_number(df, c, 1 << bits).alias(f"_d{i}") for i, c in enumerate(dimensions)])
     steps = [k / (1 << bits) for k in range(1, 1 << bits)]
     cuts = numbers.agg(*[F.percentile_approx(f"_d{i}", steps, 10_000).alias(f"c{i}") for i in range(len(dimensions))]).collect()[0]
     bounds = [np.unique(np.array(c if c is not None else [], dtype=float)) for c in cuts]
