@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prognos.llm import (backoff, decontaminate, language, licenses, packing, repeats, sharding, simhash, token_files,
-                         vectors)
+                         vector_codes, vectors)
 from prognos.session import checkpoint_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -105,3 +105,13 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     model = language.fit(docs.filter(~held_out))
     return language.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def coded_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as 16 entry numbers of trained codebooks, with its error and that of its label."""
+    checkpoint_dir(spark)
+    sound = vector_codes.sound_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"), parts=16)
+    books = vector_codes.fit(sound, parts=16, entries=64, rounds=2, scale=256)
+    coded = vector_codes.with_label_error(vector_codes.encode(sound, books).checkpoint())
+    return coded.select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                        F.lit(books.digest()).alias("codebooks_sha256"))
