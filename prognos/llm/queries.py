@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prognos.llm import (backoff, decontaminate, language, licenses, packing, repeats, sharding, simhash, token_files,
+from prognos.llm import (backoff, byte_repeats, decontaminate, language, licenses, packing, repeats, sharding, simhash, token_files,
                          vector_codes, vectors)
 from prognos.session import checkpoint_dir
 
@@ -115,3 +115,9 @@ def coded_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     coded = vector_codes.with_label_error(vector_codes.encode(sound, books).checkpoint())
     return coded.select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
                         F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes of each document that lie in strings of 100 bytes standing earlier in the corpus, and a digest of the others."""
+    cut = byte_repeats.remove_repeated_bytes(documents(spark, source_dir), length=100)
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
