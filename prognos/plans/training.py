@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from prognos.operators import evaluation as E
 from prognos.operators import labels as L
 from prognos.operators import model as M
+from prognos.operators.boosting import Binned, binned
 from prognos.operators.ordering import distributed_positions
 from prognos.operators.search import PARAM_NAMES, TreeParams, sample_configurations
 from prognos.plans.evaluation import METRICS_SCHEMA
@@ -46,24 +47,12 @@ TRIALS_SCHEMA = T.StructType([
 ])
 
 
-# Labelled rows per partition of the matrix that trees are fitted on: every tree level is a
-# Spark job, so tiny partitions cost more than they save.
-FIT_ROWS_PER_TASK = 20_000
-
-
-def _for_fitting(matrix: DataFrame) -> DataFrame:
-    """``matrix`` persisted in partitions of a size that suits tree fits."""
-    parts = max(1, -(-matrix.select("label").count() // FIT_ROWS_PER_TASK))
-    return matrix.repartition(parts, "vehicle_id", "time_step").persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def labelled_matrix(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Labelled feature rows of every split as (vehicle_id, time_step, split, label, features).
 
     The feature table and the holdout are stored stages, so the matrix is
-    built from stored data and persisted for the many fits that read it.
+    built from stored data.
     """
-    checkpoint_dir(spark)  # tree fits cut their lineage every few rounds
     root = stages.current_root(spark, source_dir, store)
     feats = (stages.table_scan(spark, f"{root}/features") if stages.stage_exists(spark, f"{root}/features")
              else build_feature_table(spark, source_dir, store))
@@ -81,6 +70,12 @@ def feature_matrix(spark: SparkSession, source_dir: str, store: str | None = Non
     return labelled_matrix(spark, source_dir, store)
 
 
+def _for_fitting(matrix: DataFrame) -> tuple[Binned, float]:
+    """Bin codes of the train and validation rows, and the weight of a positive train row."""
+    weight = _positive_weight(matrix.filter(F.col("split") == "train"))
+    return binned(matrix.filter(F.col("split").isin("train", "validation"))), weight
+
+
 def _positive_weight(train: DataFrame) -> float:
     w = L.class_weight(train.withColumn("in_study_repair", F.col("label"))).collect()[0]["weight"]
     if w is None:
@@ -93,15 +88,14 @@ def _val_ap(model, val: DataFrame) -> float | None:
     return E.average_precision(scored, ["_g"]).collect()[0]["average_precision"]
 
 
-def random_search(train: DataFrame, val: DataFrame, n_iter: int = 30, seed: int = 42, patience: int = 50,
+def random_search(data: Binned, val: DataFrame, weight: float, n_iter: int = 30, seed: int = 42, patience: int = 50,
                   max_rounds: int = 1000, parallelism: int = 8) -> tuple[list[dict], dict]:
-    """Fits every sampled configuration with early stopping; trials run as concurrent Spark jobs.
+    """Fits every sampled configuration on the same bin codes with early stopping; trials run as concurrent Spark jobs.
 
     Returns the trial log (one dict per trial) and the winning trial's model by
     its trial number; the other fitted models are released as soon as a better
     trial replaces them.
     """
-    weight = _positive_weight(train)
     configs = sample_configurations(n_iter, seed)
     lock = threading.Lock()
     best: dict = {}
@@ -111,7 +105,7 @@ def random_search(train: DataFrame, val: DataFrame, n_iter: int = 30, seed: int
 
     def run(i_params):
         i, params = i_params
-        res = M.early_stopping(train, val, params, weight, patience, max_rounds, seed)
+        res = M.early_stopping(data, params, weight, patience, max_rounds, seed)
         ap = _val_ap(res.model, val)
         trial = {"iter": i, **params.as_dict(), "best_iter": res.best_round, "val_pr_auc": ap}
         if ap is not None:
@@ -136,8 +130,8 @@ def train_and_evaluate(spark: SparkSession, source_dir: str, store: str | None =
                        seed: int = 42, patience: int = 50, max_rounds: int = 1000, parallelism: int = 8) -> DataFrame:
     """Runs the whole training step and returns its one-row metrics record (also stored)."""
     root = stages.current_root(spark, source_dir, store)
-    matrix = _for_fitting(labelled_matrix(spark, source_dir, store))
-    train = matrix.filter(F.col("split") == "train")
+    matrix = labelled_matrix(spark, source_dir, store).persist(StorageLevel.MEMORY_AND_DISK)
+    data, weight = _for_fitting(matrix)
     val = matrix.filter(F.col("split") == "validation")
     test = matrix.filter(F.col("split") == "test")
 
@@ -148,7 +142,8 @@ def train_and_evaluate(spark: SparkSession, source_dir: str, store: str | None =
     log.info("class counts per split: %s", stages.table_scan(spark, f"{root}/class_counts").collect())
     log.info("all-healthy baseline: %s", stages.table_scan(spark, f"{root}/baseline").collect())
 
-    trials, models = random_search(train, val, n_iter, seed, patience, max_rounds, parallelism)
+    trials, models = random_search(data, val, weight, n_iter, seed, patience, max_rounds, parallelism)
+    data.unpersist()
     stages.table_replace(spark.createDataFrame([tuple(t[f.name] for f in TRIALS_SCHEMA.fields) for t in trials],
                                                TRIALS_SCHEMA), f"{root}/trials")
     best = _best_trial(trials)
@@ -191,11 +186,10 @@ def any_model(spark: SparkSession, source_dir: str, store: str | None = None, ro
     if stages.stage_exists(spark, f"{root}/model"):
         return records.model_load(spark, f"{root}/model")
     if not stages.stage_exists(spark, f"{root}/single_model"):
-        matrix = _for_fitting(labelled_matrix(spark, source_dir, store))
-        train = matrix.filter(F.col("split") == "train")
-        model = M.fit_boosted_trees(train, TreeParams(), rounds, _positive_weight(train))
+        data, weight = _for_fitting(labelled_matrix(spark, source_dir, store))
+        model = M.fit_boosted_trees(data, TreeParams(), rounds, weight)
         records.model_store(spark, model, model_feature_names(), f"{root}/single_model")
-        matrix.unpersist()
+        data.unpersist()
     return records.model_load(spark, f"{root}/single_model")
 
 
@@ -237,16 +231,16 @@ def model_store(spark: SparkSession, source_dir: str, store: str | None = None)
     loaded = records.model_load(spark, target)
     schema = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("feature", T.StringType()),
                            T.StructField("trees", T.IntegerType()), T.StructField("model_path", T.StringType())])
-    rows = [(i, f, loaded.model.getNumTrees, again.path) for i, f in enumerate(loaded.feature_names)]
+    rows = [(i, f, len(loaded.model.trees), again.path) for i, f in enumerate(loaded.feature_names)]
     return spark.createDataFrame(rows, schema)
 
 
 def fit_boosted_trees(spark: SparkSession, source_dir: str, store: str | None = None, rounds: int = 50) -> DataFrame:
     """Fits one class-weighted configuration on the train split; returns its trees' sizes."""
-    matrix = labelled_matrix(spark, source_dir, store)
-    train = matrix.filter(F.col("split") == "train")
-    model = M.fit_boosted_trees(train, TreeParams(), rounds, _positive_weight(train))
-    rows = [(i, float(w), int(t.numNodes), int(t.depth)) for i, (t, w) in enumerate(zip(model.trees, model.treeWeights))]
+    data, weight = _for_fitting(labelled_matrix(spark, source_dir, store))
+    model = M.fit_boosted_trees(data, TreeParams(), rounds, weight)
+    data.unpersist()
+    rows = [(i, float(w), len(t.left), t.depth()) for i, (t, w) in enumerate(zip(model.trees, model.weights))]
     schema = T.StructType([T.StructField("tree", T.IntegerType()), T.StructField("weight", T.DoubleType()),
                            T.StructField("nodes", T.IntegerType()), T.StructField("depth", T.IntegerType())])
     return spark.createDataFrame(rows, schema)
@@ -255,11 +249,9 @@ def fit_boosted_trees(spark: SparkSession, source_dir: str, store: str | None =
 def early_stopping(spark: SparkSession, source_dir: str, store: str | None = None, patience: int = 50,
                    max_rounds: int = 1000) -> DataFrame:
     """Validation log loss after each boosting round of one configuration, with the chosen round."""
-    matrix = _for_fitting(labelled_matrix(spark, source_dir, store))
-    train = matrix.filter(F.col("split") == "train")
-    val = matrix.filter(F.col("split") == "validation")
-    res = M.early_stopping(train, val, TreeParams(), _positive_weight(train), patience, max_rounds)
-    matrix.unpersist()
+    data, weight = _for_fitting(labelled_matrix(spark, source_dir, store))
+    res = M.early_stopping(data, TreeParams(), weight, patience, max_rounds)
+    data.unpersist()
     schema = T.StructType([T.StructField("round", T.IntegerType()), T.StructField("val_logloss", T.DoubleType()),
                            T.StructField("best_round", T.IntegerType())])
     return spark.createDataFrame([(r, float(x), res.best_round) for r, x in enumerate(res.curve)], schema)

@@ -14,7 +14,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from prognos.plans import explaining, features, labelling, pipeline, training
-from prognos.operators.treeshap import ensemble_from_saved
 from prognos.sources import records, stages
 from prognos.spec import model_feature_names
 
@@ -80,8 +79,7 @@ def test_attributions_add_up_to_log_odds(spark, sf001, store):
         assert len(r["phi"]) == 165
         assert abs(r["base_value"] + sum(r["phi"]) - math.log(p / (1 - p))) < 1e-6
     stored = training.trained(spark, sf001, root)
-    ens = ensemble_from_saved(spark, stored.model_path, stored.model.treeWeights)
-    used = {int(f) for t in ens.trees for f in t.feature[t.left >= 0]}
+    used = {int(f) for t in stored.model.trees for f in t.feature[t.left >= 0]}
     assert all(r["phi"][j] == 0.0 for r in attrs for j in range(165) if j not in used)
     troot = explaining.explained_root(spark, sf001, stored.path.rsplit("/", 1)[-1], root)
     assert stages.table_scan(spark, f"{troot}/attribution_waterfall").count() == 10
