@@ -1,8 +1,7 @@
 """The maintenance application: ingest, clean, features, train, explain, report as one run.
 
-Every stage writes its table as a new stored version; a stage whose output is
-already stored is skipped, so a stopped run resumes where it stopped and a new
-store folder gives a fresh run.
+Every stage writes its table as a new stored version.  A stage whose output is stored and whose inputs are
+unchanged is skipped, so a stopped run resumes where it stopped and new data reach every table that depends on them.
 """
 
 from __future__ import annotations
@@ -78,22 +77,27 @@ def risk_reports(spark: SparkSession, source_dir: str, run_id: str | None = None
     return _store_reports(spark, report_tables(one, tables.labels(spark, source_dir), trials), root)
 
 
-def maintenance_run(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
-    """Runs every stage once (skipping stored ones) and lists the stored tables."""
+def maintenance_run(spark: SparkSession, source_dir: str, store: str | None = None, **search) -> DataFrame:
+    """Runs every stage whose inputs have changed, or that isn't stored yet, and lists the report tables.
+
+    Each changed source file is ingested anew, and all later stages read the ingested copies.  Features, model, scores and
+    explanations belong to one state of readouts and labels, so a change there starts them afresh, and a stopped run goes on where it stopped.
+    ``search`` options are those of ``train_and_evaluate``.
+    """
     root = store or store_dir(spark, source_dir)
-    if not stages.stage_exists(spark, f"{root}/sources/specifications"):
-        ingest.ingest_sources(spark, source_dir, root)
-    stored = training.trained(spark, source_dir, root)
-    troot = stages.current_root(spark, source_dir, root)
+    sources = ingest.refresh_sources(spark, source_dir, root)
+    troot = stages.current_root(spark, sources, root)
+    if not stages.stage_exists(spark, f"{troot}/model"):
+        training.train_and_evaluate(spark, sources, root, **search)
+    stored = training.trained(spark, sources, root)
     run = stored.path.rsplit("/", 1)[-1]
     for split in ("validation", "test"):
-        training.score_risk(spark, source_dir, split, root)
-    if not stages.stage_exists(spark, f"{explaining.explained_root(spark, source_dir, run, root)}/attribution_waterfall"):
-        explaining.explain_holdout(spark, source_dir, root)
+        training.score_risk(spark, sources, split, root)
+    if not stages.stage_exists(spark, f"{explaining.explained_root(spark, sources, run, root)}/attribution_waterfall"):
+        explaining.explain_holdout(spark, sources, root)
     scores = None
     for split in ("validation", "test"):
         part = stages.table_scan(spark, training.scores_target(troot, stored, split)).select(
             F.lit(run).alias("run_id"), F.lit(split).alias("split"), "vehicle_id", "time_step", "risk")
         scores = part if scores is None else scores.unionByName(part)
-    listing = _store_reports(spark, report_tables(scores, tables.labels(spark, source_dir)), f"{troot}/reports")
-    return listing
+    return _store_reports(spark, report_tables(scores, tables.labels(spark, sources)), f"{troot}/reports")

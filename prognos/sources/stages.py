@@ -9,20 +9,12 @@ exposes half a table, and no earlier file is ever deleted by the writer.
 from __future__ import annotations
 
 import hashlib
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from prognos.session import store_dir
-from prognos.sources.tables import table_path
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from prognos.sources.versions import _fs, committed_versions, latest_version, mark_committed, new_version_path, source_location
 
 
 def inputs_tag(spark: SparkSession, paths: list[str]) -> str:
@@ -37,38 +29,16 @@ def inputs_tag(spark: SparkSession, paths: list[str]) -> str:
 
 def current_root(spark: SparkSession, source_dir: str, store: str | None = None) -> str:
     """Folder of everything derived from the present readouts and labels; changed source files start a new one."""
-    tag = inputs_tag(spark, [table_path(source_dir, t) for t in ("operational_readouts", "time_to_event")])
+    tag = inputs_tag(spark, [source_location(spark, source_dir, t) for t in ("operational_readouts", "time_to_event")])
     return f"{store or store_dir(spark, source_dir)}/training/{tag}"
 
 
-def new_version_path(target: str) -> str:
-    stamp = f"{time.time_ns():020d}"
-    return f"{target.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def committed_versions(spark: SparkSession, target: str) -> list[str]:
-    """Committed version folders of a stage, oldest first."""
-    p, fs = _fs(spark, target)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v"):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(st.getPath().toString())
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, target: str) -> str | None:
-    versions = committed_versions(spark, target)
-    return versions[-1] if versions else None
-
-
 def table_replace(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                  verify=None) -> str:
+                  verify=None, built_from: str | None = None) -> str:
     """Writes ``df`` as the new version of stage ``target``; returns its path.
 
+    ``built_from`` is kept with the version: the ``inputs_tag`` of what it was made from, see ``is_current``.
+
     With ``verify``, the version is written without its commit marker, the
     stored copy is passed to ``verify`` (which raises to reject it), and only
     then is the version marked committed, so readers never see a rejected table.
@@ -84,9 +54,21 @@ def table_replace(df: DataFrame, target: str, fmt: str = "parquet", partition_by
         spark = df.sparkSession
         verify(spark.read.format(fmt).load(path))
         mark_committed(spark, path)
+    if built_from is not None:
+        p, fs = _fs(df.sparkSession, f"{path}/_built_from_{built_from}")
+        fs.create(p, False).close()
     return path
 
 
+def is_current(spark: SparkSession, target: str, built_from: str) -> bool:
+    """Whether the newest version of a stage was made from inputs in this state."""
+    path = latest_version(spark, target)
+    if path is None:
+        return False
+    p, fs = _fs(spark, f"{path}/_built_from_{built_from}")
+    return fs.exists(p)
+
+
 def table_scan(spark: SparkSession, target: str, columns: list[str] | None = None,
                fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
     """Reads the newest committed version of a stage, whole or projected."""
@@ -102,9 +84,3 @@ def table_scan(spark: SparkSession, target: str, columns: list[str] | None = Non
 
 def stage_exists(spark: SparkSession, target: str) -> bool:
     return latest_version(spark, target) is not None
-
-
-def mark_committed(spark: SparkSession, version_path: str) -> None:
-    """Marks a version folder written by several writers as complete."""
-    p, fs = _fs(spark, f"{version_path.rstrip('/')}/_SUCCESS")
-    fs.create(p, False).close()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 from prognos.functions.numeric import nan_to_null_sql
+from prognos.sources.versions import source_location, table_path
 from prognos.spec import SENSORS
 
 READOUTS_SCHEMA = T.StructType(
@@ -77,10 +78,6 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
-
-
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Turns NaN into NULL in every double column; other columns pass through."""
     return df.selectExpr(*[
@@ -105,7 +102,7 @@ def _csv_reader(spark: SparkSession, schema: T.StructType | None) -> DataFrameRe
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Reads one source table with its declared schema, NaN stored as NULL.
+    """Reads one source table, delivered or ingested, with its declared schema, NaN stored as NULL.
 
     Columns are cast to the declared types after the scan, so a source whose
     physical type differs (an int counter, say) is still accepted; Catalyst
@@ -115,7 +112,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
     if fmt == "csv":
         raw = _csv_reader(spark, schema).csv(f"{source_dir.rstrip('/')}/{name}.csv")
     else:
-        raw = spark.read.parquet(table_path(source_dir, name))
+        raw = spark.read.parquet(source_location(spark, source_dir, name))
     physical = {f.name: f.dataType for f in raw.schema.fields}
     exprs = []
     for f in schema.fields:

@@ -13,8 +13,8 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from prognos.plans import explaining, features, labelling, pipeline, training
-from prognos.sources import records, stages
+from prognos.plans import explaining, features, ingest, labelling, pipeline, training
+from prognos.sources import records, stages, tables
 from prognos.spec import model_feature_names
 
 
@@ -92,11 +92,36 @@ def test_reports_and_resumable_pipeline(spark, sf001, store):
     assert set(listing) == {"risk_band_summary", "inspection_queue", "risk_timeline", "inspection_value",
                             "results_summary", "run_metrics"}
     assert listing["risk_band_summary"] == 3 and listing["run_metrics"] == 1
-    models = len(stages.committed_versions(spark, f"{stages.current_root(spark, sf001, root)}/model"))
-    first = {r["report"] for r in pipeline.maintenance_run(spark, sf001, store=root).collect()}
+    first = {r["report"] for r in pipeline.maintenance_run(spark, sf001, store=root, n_iter=1, max_rounds=2).collect()}
     assert first == set(listing) - {"run_metrics"}
+    troot = stages.current_root(spark, f"{root}/sources", root)
     pipeline.maintenance_run(spark, sf001, store=root)
-    assert len(stages.committed_versions(spark, f"{stages.current_root(spark, sf001, root)}/model")) == models
+    assert len(stages.committed_versions(spark, f"{troot}/model")) == 1
+
+
+def test_new_readouts_reach_sources_and_features(spark, sf001, tmp_path):
+    for name in ingest.TRUCK_SOURCES:
+        spark.read.parquet(tables.table_path(sf001, name)).filter("vehicle_id % 4 = 0").write.parquet(tables.table_path(str(tmp_path), name))
+    store = str(tmp_path / "store")
+
+    def versions():
+        return [len(stages.committed_versions(spark, f"{store}/sources/{name}")) for name in ingest.TRUCK_SOURCES]
+
+    sources = ingest.refresh_sources(spark, str(tmp_path), store)
+    assert ingest.refresh_sources(spark, str(tmp_path), store) == sources and versions() == [1, 1, 1]
+    before = stages.current_root(spark, sources, store)
+    more = spark.read.parquet(tables.table_path(sf001, "operational_readouts")).filter("vehicle_id % 4 = 1")
+    more.write.mode("append").parquet(tables.table_path(str(tmp_path), "operational_readouts"))
+    ingest.refresh_sources(spark, str(tmp_path), store)
+    assert versions() == [2, 1, 1] and stages.current_root(spark, sources, store) != before
+    trucks = {r[0] for r in more.select("vehicle_id").distinct().collect()}
+    built = features.build_feature_table(spark, sources, store)
+    assert trucks <= {r[0] for r in built.select("vehicle_id").distinct().collect()}
+    # A changed table of specifications leaves the features and all that follows alone.
+    now = stages.current_root(spark, sources, store)
+    spark.read.parquet(tables.table_path(sf001, "specifications")).limit(5).write.mode("append").parquet(tables.table_path(str(tmp_path), "specifications"))
+    ingest.refresh_sources(spark, str(tmp_path), store)
+    assert versions() == [2, 1, 2] and stages.current_root(spark, sources, store) == now
 
 
 def test_changed_sources_start_a_new_training_folder(spark, tmp_path):
