@@ -79,13 +79,13 @@ def rolling_frame(df: DataFrame, items: list[Rolling], order: list[Key], n: int
                   entity: str = DEFAULT_SPEC.entity, time: str = DEFAULT_SPEC.time,
                   totals: bool = False, keep: list[str] | None = None,
                   hot_rows: int | None = None, block_rows: int | None = None,
-                  hot: list[tuple] | None = None, last_only: bool = False) -> DataFrame:
+                  hot: list[tuple] | None = None, last_only: bool = False, last_per_time: bool = False) -> DataFrame:
     """Adds rolling mean/std and delta columns per ``items``; optionally the truck totals.
 
     ``order`` lists the sort keys after the entity (time first, then tie-breaks).
     ``keep`` chooses the input columns carried to the output (all by default).
     Totals are ``readout_count`` (rows with a time) and ``mean_time_step``.
-    ``last_only`` returns just the last row of each entity in ``order``.
+    ``last_only`` returns just the last row of each entity in ``order``, ``last_per_time`` that of each entity and time.
     """
     keep = list(df.columns) if keep is None else keep
     stat_names = _stat_columns(items)
@@ -100,9 +100,10 @@ def rolling_frame(df: DataFrame, items: list[Rolling], order: list[Key], n: int
            "mean_time_step": f"avg(`{time}`) OVER (PARTITION BY {part})"}
     out = normal.selectExpr(*[f"`{c}`" for c in keep], *[f"{exprs[s]} AS `{s}`" for s in stat_names],
                             *[f"{tot[t]} AS `{t}`" for t in total_names],
-                            *([f"lead(1, 1) OVER (PARTITION BY {part} ORDER BY {by}) AS `_next`"] if last_only else []))
-    if last_only:
-        out = out.filter(F.col("_next").isNull()).drop("_next")
+                            *([f"lead(struct(`{time}`), 1) OVER (PARTITION BY {part} ORDER BY {by}) AS `_next`"] if last_only or last_per_time else []))
+    if last_only or last_per_time:
+        ended = F.col("_next").isNull()
+        out = out.filter(ended if last_only else ended | ~F.col("_next")[time].eqNullSafe(F.col(time))).drop("_next")
     if hot_part is None:
         return out
 
@@ -115,8 +116,9 @@ def rolling_frame(df: DataFrame, items: list[Rolling], order: list[Key], n: int
     h_exprs = _stat_sql(items, f"{part}, `_block`", "`_pos`", n)
     hot_out = framed.selectExpr(*[f"`{c}`" for c in keep], "`_halo`", "`_pos`",
                                 *[f"{h_exprs[s]} AS `{s}`" for s in stat_names]).filter(~F.col("_halo")).drop("_halo")
-    if last_only:
-        hot_out = hot_out.join(numbered.groupBy(entity).agg(F.max("_pos").alias("_pos")), [entity, "_pos"], "left_semi")
+    if last_only or last_per_time:
+        lasts = numbered.groupBy(entity, *([] if last_only else [time])).agg(F.max("_pos").alias("_pos"))
+        hot_out = hot_out.join(lasts, [entity, "_pos"], "left_semi")
     if totals:
         agg = (hot_part.groupBy(entity)
                .agg(F.count(time).alias("readout_count"), F.avg(time).alias("mean_time_step")))

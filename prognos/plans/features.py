@@ -245,11 +245,11 @@ def feature_columns(spec: PanelSpec = DEFAULT_SPEC) -> list[str]:
 
 
 def feature_table(readouts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows: int | None = None,
-                  last_only: bool = False) -> DataFrame:
+                  last_only: bool = False, last_per_time: bool = False) -> DataFrame:
     """Clean readouts plus the 62 derived columns, from one window pass per truck.
 
     Hot trucks are found once and shared by the median fill and the windows.
-    With ``last_only`` just each truck's last readout is returned.
+    With ``last_only`` just each truck's last readout is returned, with ``last_per_time`` its last one at each time.
     """
     hot = hot_groups(readouts.select(spec.entity), [spec.entity], hot_rows)
     clean = quality.clean_readouts(readouts, spec, hot_rows=hot_rows, hot=hot)
@@ -257,7 +257,7 @@ def feature_table(readouts: DataFrame, spec: PanelSpec = DEFAULT_SPEC, hot_rows:
     items = [Rolling(c) for c in spec.counters] + [Rolling(f"{g}_mean_index") for g in spec.histograms]
     keep = [spec.entity, spec.time, *spec.sensors, *hist_ops.shape_names(spec)]
     framed = rolling_frame(shaped, items, raw_order(spec), 5, spec.entity, spec.time, totals=True,
-                           keep=keep, hot_rows=hot_rows, hot=hot, last_only=last_only)
+                           keep=keep, hot_rows=hot_rows, hot=hot, last_only=last_only, last_per_time=last_per_time)
     return framed.select(*feature_columns(spec))
 
 
