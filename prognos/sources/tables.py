@@ -86,14 +86,14 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     ])
 
 
-def _csv_reader(spark: SparkSession, schema: T.StructType | None) -> DataFrameReader:
-    """Reader of CSV with a header line and doubled quotes; a field that doesn't fit its type fails the read.
+def _csv_reader(spark: SparkSession, schema: T.StructType | None, mode: str = "FAILFAST") -> DataFrameReader:
+    """Reader of CSV with a header line and doubled quotes; by default, a field that doesn't fit its type fails the read.
 
     Only an unquoted empty field is NULL; ``""`` is an empty text.  Texts may hold
     line breaks, so files with text columns are read whole by one task each; all others are split.
     """
     # Naming a NULL marker that no text holds keeps quoted empty texts apart from empty fields.
-    reader = spark.read.option("header", True).option("escape", '"').option("nullValue", "\0").option("mode", "FAILFAST")
+    reader = spark.read.option("header", True).option("escape", '"').option("nullValue", "\0").option("mode", mode)
     if schema is None:
         return reader.option("inferSchema", True)
     if any(isinstance(f.dataType, T.StringType) for f in schema.fields):
@@ -127,6 +127,16 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
     return raw.selectExpr(*exprs)
 
 
+def csv_records(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One delivered source with its declared schema, plus each damaged record's own text in ``damaged`` (NULL for sound ones).
+
+    Damage is a field that doesn't fit its type, or a wrong number of fields.  Select all columns: Spark checks only those it reads.
+    """
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField("damaged", T.StringType())])
+    reader = _csv_reader(spark, SCHEMAS[name], "PERMISSIVE").schema(schema).option("columnNameOfCorruptRecord", "damaged")
+    return nan_as_null(reader.csv(f"{source_dir.rstrip('/')}/{name}.csv"))
+
+
 def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSV with a header row; declared schema when given, else inferred types."""
     return nan_as_null(_csv_reader(spark, schema).csv(path))
