@@ -13,7 +13,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from prognos.plans import explaining, features, ingest, labelling, pipeline, training
+from prognos.plans import explaining, features, ingest, labelling, pipeline, training, validation
 from prognos.sources import records, stages, tables
 from prognos.spec import model_feature_names
 
@@ -159,3 +159,18 @@ def test_jobs_share_one_feature_table_and_one_holdout(spark, sf001, store):
     labelling.holdout_store(spark, sf001, root)
     features.build_feature_table(spark, sf001, root)
     assert [len(stages.committed_versions(spark, f"{troot}/{name}")) for name in ("holdout", "features")] == [2, 2]
+
+
+def test_cross_validation_scores_every_labelled_truck_once(spark, sf001, store):
+    root, _ = store
+    scored = validation.cross_validation(spark, sf001, root, patience=1, max_rounds=3).collect()
+    troot = stages.current_root(spark, sf001, root)
+    folds = {r["vehicle_id"]: r["fold"] for r in stages.table_scan(spark, f"{troot}/holdout").collect()}
+    readouts = {r[0]: r[1] for r in spark.read.parquet(f"{sf001}/operational_readouts.parquet").groupBy("vehicle_id").count().collect()}
+    assert len(scored) == sum(readouts[v] for v in folds)
+    assert all(r["fold"] == folds[r["vehicle_id"]] and 0 <= r["risk"] <= 1 for r in scored)
+    per_fold = stages.table_scan(spark, f"{troot}/cross_validation_folds").collect()
+    assert sorted(r["fold"] for r in per_fold) == list(range(10))
+    summary = stages.table_scan(spark, f"{troot}/cross_validation_summary").collect()[0]
+    known = [r["average_precision"] for r in per_fold if r["average_precision"] is not None]
+    assert math.isclose(summary["mean_average_precision"], sum(known) / len(known))
