@@ -8,7 +8,7 @@ every fold the same class mix and keeps all of a truck's readouts in one fold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prognos.functions.numeric import ratio
@@ -98,24 +98,27 @@ def split_rows(labelled: DataFrame, splits: DataFrame, split: str = "test", spec
     return labelled.join(ids, spec.entity, "left_semi")
 
 
-def class_counts(labelled_split: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Readouts per (split, class)."""
-    return labelled_split.groupBy("split", spec.label).agg(F.count(F.lit(1)).alias("readouts"))
+def _rows(weight: str | None, when: Column | None = None) -> Column:
+    """Number of rows (for which ``when`` holds); a row stands for as many as its ``weight`` column says."""
+    n = F.lit(1) if weight is None else F.col(weight)
+    return F.coalesce(F.sum(n if when is None else F.when(when, n)), F.lit(0)).cast("bigint")
 
 
-def baseline_rates(test_rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """All-healthy accuracy and positive base rate over test readouts (NULL when empty)."""
+def class_counts(labelled_split: DataFrame, spec: PanelSpec = DEFAULT_SPEC, weight: str | None = None) -> DataFrame:
+    """Readouts per (split, class); with ``weight``, the rows are trucks and that column holds their readouts."""
+    return labelled_split.groupBy("split", spec.label).agg(_rows(weight).alias("readouts"))
+
+
+def baseline_rates(test_rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC, weight: str | None = None) -> DataFrame:
+    """All-healthy accuracy and positive base rate over test readouts (NULL when empty); see ``class_counts`` for ``weight``."""
     y = F.col(spec.label)
-    return test_rows.agg(
-        F.count(F.lit(1)).alias("readouts"),
-        F.avg((y == 0).cast("double")).alias("all_healthy_accuracy"),
-        F.avg((y == 1).cast("double")).alias("base_rate"),
-    )
+    counts = test_rows.agg(_rows(weight).alias("readouts"), _rows(weight, y == 0).alias("_healthy"), _rows(weight, y == 1).alias("_repaired"))
+    return counts.select("readouts", ratio(F.col("_healthy"), F.col("readouts")).alias("all_healthy_accuracy"),
+                         ratio(F.col("_repaired"), F.col("readouts")).alias("base_rate"))
 
 
-def class_weight(train_rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Negatives, positives and their ratio (NULL without positives) in the train split."""
+def class_weight(train_rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC, weight: str | None = None) -> DataFrame:
+    """Negatives, positives and their ratio (NULL without positives) in the train split; see ``class_counts`` for ``weight``."""
     y = F.col(spec.label)
-    counts = train_rows.agg(F.count_if(y == 0).cast("bigint").alias("negatives"),
-                            F.count_if(y == 1).cast("bigint").alias("positives"))
+    counts = train_rows.agg(_rows(weight, y == 0).alias("negatives"), _rows(weight, y == 1).alias("positives"))
     return counts.withColumn("weight", ratio(F.col("negatives"), F.col("positives")))

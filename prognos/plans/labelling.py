@@ -84,9 +84,16 @@ def split_rows(spark: SparkSession, source_dir: str, split: str = "test") -> Dat
 SPLIT_ROWS_SQL = f"SELECT vehicle_id, time_step, in_study_repair FROM ({LABELLED}) x WHERE split = 'test'"
 
 
+def _labelled_trucks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labelled trucks with their split and number of readouts: enough to count readouts without joining them."""
+    r, lab = _inputs(spark, source_dir)
+    trucks = L.observed_trucks(r)
+    return L.labelled_with_split(trucks, lab, L.holdout(trucks, lab))
+
+
 def class_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labelled readouts per split and class."""
-    return L.class_counts(_labelled_split(spark, source_dir))
+    return L.class_counts(_labelled_trucks(spark, source_dir), weight="readouts")
 
 
 CLASS_COUNTS_SQL = f"SELECT split, in_study_repair, count(*) AS readouts FROM ({LABELLED}) x GROUP BY ALL"
@@ -94,7 +101,7 @@ CLASS_COUNTS_SQL = f"SELECT split, in_study_repair, count(*) AS readouts FROM ({
 
 def baseline_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accuracy of calling every test readout healthy, and the positive base rate."""
-    return L.baseline_rates(split_rows(spark, source_dir, "test"))
+    return L.baseline_rates(_labelled_trucks(spark, source_dir).filter("split = 'test'"), weight="readouts")
 
 
 BASELINE_RATES_SQL = f"""
@@ -106,7 +113,7 @@ FROM ({LABELLED}) x WHERE split = 'test'
 
 def class_weight(spark: SparkSession, source_dir: str) -> DataFrame:
     """Negative over positive train readouts: the weight of a positive readout in training."""
-    return L.class_weight(split_rows(spark, source_dir, "train"))
+    return L.class_weight(_labelled_trucks(spark, source_dir).filter("split = 'train'"), weight="readouts")
 
 
 CLASS_WEIGHT_SQL = f"""
