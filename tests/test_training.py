@@ -84,6 +84,7 @@ def test_attributions_add_up_to_log_odds(spark, sf001, store):
     troot = explaining.explained_root(spark, sf001, stored.path.rsplit("/", 1)[-1], root)
     assert stages.table_scan(spark, f"{troot}/attribution_waterfall").count() == 10
     assert stages.table_scan(spark, f"{troot}/attribution_summary").count() == 20
+    assert stages.table_scan(spark, f"{troot}/attribution_points").count() == 20 * len(attrs)
 
 
 def test_reports_and_resumable_pipeline(spark, sf001, store):
