@@ -47,27 +47,37 @@ def duplicate_key_count(df: DataFrame, keys: list[str] | None = None) -> DataFra
     )
 
 
-def _median_of_hot(hot_rows_df: DataFrame, entity: str, cols: list[str]) -> DataFrame:
-    """Exact per-entity medians for very large entities, without one task per entity.
+def counted_medians(counts: DataFrame, keys: list[str], hot_rows: int | None = None, hot: list[tuple] | None = None) -> DataFrame:
+    """(``keys``, median) from value counts (``keys``, value, n): exact, and counts of parts of the data can simply be added up.
 
-    The counters are stacked to (entity, counter, value) and counted per distinct
-    value, so a value that repeats a million times is one row.  Running counts in
+    A value that repeats a million times is one row.  For a group with very many distinct values, running counts in
     value order locate the one or two middle ranks, averaged the way Spark's ``median`` interpolates.
     """
+    found = hot_groups(counts, keys, hot_rows) if hot is None else hot
+    normal, large = split_hot(counts, keys, found)
+    out = normal.groupBy(*keys).agg(F.expr("percentile(value, 0.5D, n)").alias("median"))
+    return out if large is None else out.unionByName(_located_medians(large, keys))
+
+
+def _located_medians(counts: DataFrame, keys: list[str]) -> DataFrame:
+    ranked = distributed_positions(counts, keys, [F.col("value")], position="_r", sums=("n",))
+    sizes = ranked.groupBy(*keys).agg(F.sum("n").alias("size"))
+    low, high = F.floor((F.col("size") - 1) / 2), F.floor(F.col("size") / 2)
+    mid = ranked.join(sizes, keys).filter((F.col("n_cum") > low) & (F.col("n_cum") - F.col("n") <= high))
+    return mid.groupBy(*keys).agg(
+        F.when(F.count(F.lit(1)) == 1, F.first("value"))
+        .otherwise(F.min("value") * 0.5 + F.max("value") * 0.5).alias("median")
+    )
+
+
+def _median_of_hot(hot_rows_df: DataFrame, entity: str, cols: list[str]) -> DataFrame:
+    """Exact per-entity medians for very large entities, without one task per entity."""
     long = hot_rows_df.select(
         entity,
         F.explode(F.array(*[F.struct(F.lit(c).alias("counter"), F.col(c).alias("value")) for c in cols])).alias("kv"),
     ).select(entity, "kv.counter", "kv.value").filter(F.col("value").isNotNull())
     counts = long.groupBy(entity, "counter", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = distributed_positions(counts, [entity, "counter"], [F.col("value")], position="_r", sums=("n",))
-    sizes = ranked.groupBy(entity, "counter").agg(F.sum("n").alias("size"))
-    low, high = F.floor((F.col("size") - 1) / 2), F.floor(F.col("size") / 2)
-    mid = ranked.join(sizes, [entity, "counter"]).filter((F.col("n_cum") > low) & (F.col("n_cum") - F.col("n") <= high))
-    med = mid.groupBy(entity, "counter").agg(
-        F.when(F.count(F.lit(1)) == 1, F.first("value"))
-        .otherwise(F.min("value") * 0.5 + F.max("value") * 0.5).alias("median")
-    )
-    return med.groupBy(entity).pivot("counter", cols).agg(F.first("median"))
+    return _located_medians(counts, [entity, "counter"]).groupBy(entity).pivot("counter", cols).agg(F.first("median"))
 
 
 def impute_group_median(df: DataFrame, entity: str = DEFAULT_SPEC.entity, cols: list[str] | None = None,

@@ -88,8 +88,11 @@ def latest_usage_trend(spark: SparkSession, source_dir: str, counter: str = "s17
     return latest_trend(filled, n)
 
 
-def latest_trend(filled: DataFrame, n: int = 5) -> DataFrame:
-    """(vehicle_id, time_step, usage) rows -> one row per truck with its latest trend."""
+def latest_trend(filled: DataFrame, n: int = 5, counts: DataFrame | None = None) -> DataFrame:
+    """(vehicle_id, time_step, usage) rows -> one row per truck with its latest trend.
+
+    ``counts`` (vehicle_id, readouts) is needed where the rows are not the truck's whole history.
+    """
     last = top_k(filled, ["vehicle_id"], [F.col("time_step").desc(), F.col("usage").desc()], n, rank="_r")
     per = last.groupBy("vehicle_id").agg(
         F.min(F.struct("_r", "time_step", "usage")).alias("_last"),
@@ -97,7 +100,8 @@ def latest_trend(filled: DataFrame, n: int = 5) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"), F.count("usage").alias("_vals"),
         F.avg("usage").alias("_mean"), F.stddev_samp("usage").alias("_std"),
     )
-    counts = filled.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("readouts"))
+    if counts is None:
+        counts = filled.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("readouts"))
     full = (F.col("_rows") == n) & (F.col("_vals") == n)
     return per.join(counts, "vehicle_id").select(
         "vehicle_id", F.col("_last.time_step").alias("time_step"), F.col("_last.usage").alias("usage"),

@@ -14,7 +14,7 @@ from prognos.operators import evaluation as E
 from prognos.operators import reports as R
 from prognos.operators.labels import truck_labels
 from prognos.operators.ordering import computed_once
-from prognos.plans import explaining, ingest, training
+from prognos.plans import explaining, feature_store, ingest, training
 from prognos.plans.evaluation import run_metrics
 from prognos.session import store_dir
 from prognos.sources import stages, tables
@@ -80,12 +80,14 @@ def risk_reports(spark: SparkSession, source_dir: str, run_id: str | None = None
 def maintenance_run(spark: SparkSession, source_dir: str, store: str | None = None, **search) -> DataFrame:
     """Runs every stage whose inputs have changed, or that isn't stored yet, and lists the report tables.
 
-    Each changed source file is ingested anew, and all later stages read the ingested copies.  Features, model, scores and
-    explanations belong to one state of readouts and labels, so a change there starts them afresh, and a stopped run goes on where it stopped.
+    Each changed source file is ingested anew, and all later stages read the ingested copies.  Features are built anew only for
+    buckets of trucks whose readouts changed.  Model, scores and explanations belong to one state of readouts and labels, so a
+    change there starts them afresh, and a stopped run goes on where it stopped.
     ``search`` options are those of ``train_and_evaluate``.
     """
     root = store or store_dir(spark, source_dir)
     sources = ingest.refresh_sources(spark, source_dir, root)
+    feature_store.refresh_feature_table(spark, sources, root)
     troot = stages.current_root(spark, sources, root)
     if not stages.stage_exists(spark, f"{troot}/model"):
         training.train_and_evaluate(spark, sources, root, **search)

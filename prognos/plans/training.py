@@ -27,7 +27,8 @@ from prognos.operators.boosting import Binned, binned
 from prognos.operators.ordering import distributed_positions
 from prognos.operators.search import PARAM_NAMES, TreeParams, sample_configurations
 from prognos.plans.evaluation import METRICS_SCHEMA
-from prognos.plans.features import build_feature_table, feature_table
+from prognos.plans.feature_store import stored_features
+from prognos.plans.features import feature_table
 from prognos.plans.labelling import holdout_store
 from prognos.session import checkpoint_dir
 from prognos.sources import records, stages, tables
@@ -54,8 +55,7 @@ def labelled_matrix(spark: SparkSession, source_dir: str, store: str | None = No
     built from stored data.
     """
     root = stages.current_root(spark, source_dir, store)
-    feats = (stages.table_scan(spark, f"{root}/features") if stages.stage_exists(spark, f"{root}/features")
-             else build_feature_table(spark, source_dir, store))
+    feats = stored_features(spark, source_dir, store)
     splits = (stages.table_scan(spark, f"{root}/holdout") if stages.stage_exists(spark, f"{root}/holdout")
               else holdout_store(spark, source_dir, store))
     labelled = L.labelled_with_split(feats, tables.labels(spark, source_dir), splits)

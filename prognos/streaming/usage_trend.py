@@ -1,34 +1,33 @@
 """Streaming usage trend: each truck's latest usage statistics, kept current as readouts arrive.
 
 Readouts arrive in any order, so a late row can change a truck's median (used
-to fill gaps) or its last five readouts.  An exact median needs the truck's
-whole history, so each micro-batch (``foreachBatch``):
-
-1. lands its rows in a stored table, one committed folder per batch id (a
-   replayed batch finds its folder and is not landed twice), partitioned by a
-   hash bucket of the truck id;
-2. recomputes the trend, with the same batch operator as the batch job, only
-   for the trucks the batch touched, reading only their buckets of the landed
-   history (partition pruning) and then only their rows;
-3. writes a new version of the result table: the previous result without
-   those trucks, plus their new rows.
-
-The stream's checkpoint records progress, so a restarted query resumes after
-the last completed batch; the result table always reflects whole batches.
+to fill gaps) or its last five readouts.  What these need is kept as a state that
+readouts can be added to, so no batch reads the history again:
+
+* ``counts``: how often each truck reported each value, which gives exact medians;
+* ``recent``: each truck's readouts at its last five times.
+
+Both and the result (``trend``) are stored by truck bucket.  Each micro-batch adds its
+readouts to the buckets it touches, works out their trucks' trends anew and makes all three visible with one
+listing, which also records the batch.  A replayed batch is therefore not added twice, and a restarted query
+goes on after the last completed batch.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prognos.operators import quality
 from prognos.plans.cleaning import latest_trend
-from prognos.sources import stages
-from prognos.sources.tables import READOUTS_SCHEMA, nan_as_null
+from prognos.session import store_dir
+from prognos.sources import buckets, stages
+from prognos.sources.tables import READOUTS_SCHEMA, nan_as_null, table_path
+
+TIMES = 5
+COUNTS_SCHEMA = "vehicle_id bigint, value double, n bigint"
+RECENT_SCHEMA = "vehicle_id bigint, time_step double, value double, n bigint"
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("vehicle_id", T.LongType()), T.StructField("time_step", T.DoubleType()),
@@ -38,73 +37,57 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
-def _landed_batches(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed landing folders, one per batch id."""
-    out: dict[int, str] = {}
-    for path in stages.committed_versions(spark, root):
-        name = path.rsplit("/", 1)[-1]
-        batch = int(name[1:].split("-", 1)[0])
-        out.setdefault(batch, path)
-    return out
-
-
-# Landed rows are partitioned into this many hash buckets of the truck id.
-LANDING_BUCKETS = 256
-
+def current_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The result table as of the last completed batch."""
+    return buckets.read(spark, buckets.open_listing(spark, root).folders("trend"), RESULT_SCHEMA)
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("vehicle_id"), F.lit(LANDING_BUCKETS)).cast("int")
 
+def _add_counts(known: DataFrame, rows: DataFrame) -> DataFrame:
+    """Value counts with those of new readouts added; missing values count, too, as NULL."""
+    new = rows.groupBy("vehicle_id", "value").agg(F.count(F.lit(1)).alias("n"))
+    return known.unionByName(new).groupBy("vehicle_id", "value").agg(F.sum("n").alias("n"))
 
-def _land(batch: DataFrame, root: str, batch_id: int) -> None:
-    spark = batch.sparkSession
-    if batch_id in _landed_batches(spark, root):
-        return
-    (batch.withColumn("_bucket", _bucket()).write.mode("errorifexists").partitionBy("_bucket")
-     .parquet(f"{root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"))
 
+def _add_recent(known: DataFrame, rows: DataFrame) -> DataFrame:
+    """The readouts at each truck's last five times, equal ones counted up to five: more can't enter its last five readouts."""
+    new = rows.groupBy("vehicle_id", "time_step", "value").agg(F.count(F.lit(1)).alias("n"))
+    merged = known.unionByName(new).groupBy("vehicle_id", "time_step", "value").agg(F.least(F.sum("n"), F.lit(TIMES)).alias("n"))
+    latest = Window.partitionBy("vehicle_id").orderBy(F.desc("time_step"))
+    return merged.withColumn("_t", F.dense_rank().over(latest)).filter(F.col("_t") <= TIMES).drop("_t")
 
-def landed(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame | None:
-    """The landed history, optionally only the given buckets.
-
-    Bucket folders are read as leaves, so only the touched buckets' files are
-    listed and scanned.
-    """
-    wanted = None if buckets is None else {f"_bucket={b}" for b in buckets}
-    leaves = []
-    for path in _landed_batches(spark, root).values():
-        p, fs = stages._fs(spark, path)
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("_bucket=") and (wanted is None or name in wanted):
-                leaves.append(st.getPath().toString())
-    if not leaves:
-        return None
-    return spark.read.schema(_LANDED_SCHEMA).parquet(*leaves)
 
+def trends(counts: DataFrame, recent: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """Each truck's latest trend from its value counts and its readouts at its last times."""
+    medians = quality.counted_medians(counts.filter(F.col("value").isNotNull()), ["vehicle_id"], hot_rows)
+    usage = F.coalesce("value", "median").alias("usage")
+    last = recent.join(medians, "vehicle_id", "left").select(
+        "vehicle_id", "time_step", usage, F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))).drop("col")
+    return latest_trend(last, TIMES, counts.groupBy("vehicle_id").agg(F.sum("n").alias("readouts")))
 
-_LANDED_SCHEMA = T.StructType([T.StructField("vehicle_id", T.LongType()), T.StructField("time_step", T.DoubleType()),
-                               T.StructField("s171_0", T.DoubleType())])
 
-
-def update_batch(batch: DataFrame, batch_id: int, root: str, counter: str = "s171_0") -> None:
-    """Applies one micro-batch to the landed history and the result table."""
+def update_batch(batch: DataFrame, batch_id: int, root: str, counter: str = "s171_0", hot_rows: int | None = None) -> None:
+    """Adds one micro-batch to the stored state and renews the trends of the buckets it touches."""
     spark = batch.sparkSession
-    rows = nan_as_null(batch.select("vehicle_id", "time_step", F.col(counter).alias("s171_0"))).persist()
-    _land(rows, f"{root}/landed", batch_id)
-    touched = rows.select("vehicle_id").distinct()
-    # At most LANDING_BUCKETS values: a bounded list for partition pruning.
-    buckets = [r[0] for r in rows.select(_bucket()).distinct().collect()]
-    history = landed(spark, f"{root}/landed", buckets).join(touched, "vehicle_id", "left_semi")
-    filled = quality.impute_group_median(history, "vehicle_id", ["s171_0"]).withColumnRenamed("s171_0", "usage")
-    fresh = latest_trend(filled)
-    target = f"{root}/result"
-    if stages.stage_exists(spark, target):
-        kept = stages.table_scan(spark, target, schema=RESULT_SCHEMA).join(touched, "vehicle_id", "left_anti")
-        result = kept.unionByName(fresh)
-    else:
-        result = fresh
-    stages.table_replace(result.select(*RESULT_SCHEMA.fieldNames()), target)
+    listing = buckets.open_listing(spark, root)
+    if any(int(state) >= batch_id for state in listing.states("trend").values()):
+        return
+    rows = nan_as_null(batch.select("vehicle_id", "time_step", F.col(counter).alias("value"))).persist()
+    touched = [r[0] for r in rows.select(buckets.bucket_of("vehicle_id", listing.buckets)).distinct().collect()]
+    states = {b: str(batch_id) for b in touched}
+
+    def renewed(table: str, schema, merged: DataFrame) -> DataFrame:
+        nonlocal listing
+        listing = listing.with_entries(buckets.write(merged, listing, table, "vehicle_id", states))
+        return buckets.read(spark, listing.folders(table, touched), schema)
+
+    def known(table: str, schema) -> DataFrame:
+        return buckets.read(spark, listing.folders(table, touched), schema)
+
+    if touched:
+        counts = renewed("counts", COUNTS_SCHEMA, _add_counts(known("counts", COUNTS_SCHEMA), rows))
+        recent = renewed("recent", RECENT_SCHEMA, _add_recent(known("recent", RECENT_SCHEMA), rows))
+        renewed("trend", RESULT_SCHEMA, trends(counts, recent, hot_rows).select(*RESULT_SCHEMA.fieldNames()))
+        buckets.commit(spark, listing)
     rows.unpersist()
 
 
@@ -122,15 +105,16 @@ def start_usage_trend(spark: SparkSession, source: str, root: str, max_files_per
 
 
 def streaming_usage_trend(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
-    """Runs the stream over the readouts until all available input is processed; returns the result table."""
-    from prognos.session import store_dir
-    from prognos.sources.tables import table_path
+    """Runs the stream over the readouts until all available input is processed; returns the result table.
 
+    A folder of readouts is followed: later runs read the files added since.  A table stored as one file can only be replaced
+    as a whole, so each state of that file has a stream of its own.
+    """
     root = f"{store or store_dir(spark, source_dir)}/streaming_usage_trend"
-    path = table_path(source_dir, "operational_readouts")
-    p, fs = stages._fs(spark, path)
-    # A table stored as one file is streamed through a glob that matches it.
-    source = path if fs.getFileStatus(p).isDirectory() else path[:-1] + "[" + path[-1] + "]"
-    query = start_usage_trend(spark, source, root)
-    query.awaitTermination()
-    return stages.table_scan(spark, f"{root}/result", schema=RESULT_SCHEMA)
+    source = table_path(source_dir, "operational_readouts")
+    p, fs = stages._fs(spark, source)
+    if not fs.getFileStatus(p).isDirectory():
+        root = f"{root}/{stages.inputs_tag(spark, [source])}"
+        source = source[:-1] + "[" + source[-1] + "]"                          # the stream reads a single file through a pattern
+    start_usage_trend(spark, source, root).awaitTermination()
+    return current_trend(spark, root)

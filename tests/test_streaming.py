@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from statistics import median
+
 from pyspark.sql import functions as F
 
 from prognos.plans.cleaning import LATEST_USAGE_TREND_SQL, latest_usage_trend
-from prognos.sources import stages, tables
-from prognos.streaming.usage_trend import RESULT_SCHEMA, start_usage_trend
+from prognos.sources import buckets, stages, tables
+from prognos.streaming.usage_trend import current_trend, start_usage_trend, trends, update_batch
 from tests.conftest import assert_same_rows, run_sql
 
 
@@ -21,16 +23,46 @@ def test_stream_matches_batch_with_late_rows(spark, sf001, tmp_path):
     query = start_usage_trend(spark, f"{src}/part*", root, max_files_per_trigger=1)
     query.awaitTermination()
     assert len(query.recentProgress) >= 2
-    result = stages.table_scan(spark, f"{root}/result", schema=RESULT_SCHEMA)
+    result = current_trend(spark, root)
     assert_same_rows(result, [tuple(r) for r in latest_usage_trend(spark, sf001).collect()], tol=1e-9)
 
     # Restarting on the same checkpoint with no new input changes nothing.
-    versions = len(stages.committed_versions(spark, f"{root}/result"))
+    versions = len(stages.committed_versions(spark, f"{root}/listing"))
     start_usage_trend(spark, f"{src}/part*", root, max_files_per_trigger=1).awaitTermination()
-    assert len(stages.committed_versions(spark, f"{root}/result")) == versions
+    assert len(stages.committed_versions(spark, f"{root}/listing")) == versions
 
 
 def test_stream_job_over_source_folder(spark, sf001):
     from prognos.streaming.usage_trend import streaming_usage_trend
 
     assert_same_rows(streaming_usage_trend(spark, sf001), run_sql(sf001, LATEST_USAGE_TREND_SQL), tol=1e-7)
+
+
+SOURCE = "vehicle_id long, time_step double, s171_0 double"
+
+
+def test_replayed_batches_count_once_and_other_buckets_stay(spark, tmp_path):
+    root = str(tmp_path)
+    update_batch(spark.createDataFrame([(v, 1.0, float(v)) for v in range(40)], SOURCE), 0, root)
+    before = buckets.open_listing(spark, root)
+    more = spark.createDataFrame([(7, 2.0, 9.0), (7, 0.5, 2.0), (7, 3.0, None), (7, 3.0, None)], SOURCE)
+    update_batch(more, 1, root)
+    update_batch(more, 1, root)
+    after = buckets.open_listing(spark, root)
+    own = spark.range(7, 8).select(buckets.bucket_of("id", after.buckets)).collect()[0][0]
+    changed = {e.bucket for e in after.entries} - {e.bucket for e in after.entries if e in before.entries}
+    assert changed == {own}
+    # Values 2, 7 and 9 have the median 7, which fills both gaps at time 3.
+    got = {r["vehicle_id"]: r for r in current_trend(spark, root).collect()}
+    assert len(got) == 40
+    seven = got[7]
+    assert (seven["time_step"], seven["usage"], seven["delta"], seven["readouts"], seven["rolling_mean"]) == (3.0, 7.0, 0.0, 5, 6.4)
+
+
+def test_medians_of_trucks_with_many_values(spark):
+    rows = [(1, float(v), 1 + v % 3) for v in range(50)] + [(2, 4.0, 2), (2, 8.0, 2)]
+    counts = spark.createDataFrame(rows, "vehicle_id long, value double, n long")
+    recent = spark.createDataFrame([(1, 1.0, None, 1), (2, 1.0, None, 1)], "vehicle_id long, time_step double, value double, n long")
+    plain, split = ([tuple(r) for r in trends(counts, recent, hot).orderBy("vehicle_id").collect()] for hot in (None, 10))
+    whole = sorted(v for i, v, n in rows if i == 1 for _ in range(n))
+    assert plain == split and [r[2] for r in plain] == [median(whole), 6.0]
