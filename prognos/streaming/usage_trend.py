@@ -26,6 +26,8 @@ from prognos.sources import buckets, stages
 from prognos.sources.tables import READOUTS_SCHEMA, nan_as_null, table_path
 
 TIMES = 5
+#: Trucks' states are small, so few buckets do; choose more for millions of trucks.
+BUCKETS = 32
 COUNTS_SCHEMA = "vehicle_id bigint, value double, n bigint"
 RECENT_SCHEMA = "vehicle_id bigint, time_step double, value double, n bigint"
 
@@ -65,10 +67,11 @@ def trends(counts: DataFrame, recent: DataFrame, hot_rows: int | None = None) ->
     return latest_trend(last, TIMES, counts.groupBy("vehicle_id").agg(F.sum("n").alias("readouts")))
 
 
-def update_batch(batch: DataFrame, batch_id: int, root: str, counter: str = "s171_0", hot_rows: int | None = None) -> None:
-    """Adds one micro-batch to the stored state and renews the trends of the buckets it touches."""
+def update_batch(batch: DataFrame, batch_id: int, root: str, counter: str = "s171_0", hot_rows: int | None = None,
+                 bucket_count: int = BUCKETS) -> None:
+    """Adds one micro-batch to the stored state and renews the trends of the buckets it touches; ``bucket_count`` counts for a new state only."""
     spark = batch.sparkSession
-    listing = buckets.open_listing(spark, root)
+    listing = buckets.open_listing(spark, root, bucket_count)
     if any(int(state) >= batch_id for state in listing.states("trend").values()):
         return
     rows = nan_as_null(batch.select("vehicle_id", "time_step", F.col(counter).alias("value"))).persist()
@@ -92,13 +95,13 @@ def update_batch(batch: DataFrame, batch_id: int, root: str, counter: str = "s17
 
 
 def start_usage_trend(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
-                      available_now: bool = True):
+                      available_now: bool = True, bucket_count: int = BUCKETS):
     """Starts the stream over parquet readouts at ``source``; state and results live under ``root``."""
     reader = spark.readStream.schema(READOUTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source).select("vehicle_id", "time_step", "s171_0")
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: update_batch(df, bid, root))
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: update_batch(df, bid, root, bucket_count=bucket_count))
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
