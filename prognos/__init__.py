@@ -7,4 +7,4 @@ DataFrame -> DataFrame operator (``prognos.operators``); ``prognos.plans``
 composes them into jobs that read source tables from a folder.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prognos.functions.numeric import ratio_or_zero
-from prognos.operators.ordering import positions
+from prognos.operators.ordering import positions, top_k
 from prognos.operators.repairs import next_repair
 
 #: 0.05, 0.10, ... 0.95
@@ -77,3 +77,51 @@ def warning_lead_time(scores: DataFrame, thresholds: DataFrame, repairs: DataFra
     return due.join(seen, ["run_id", "vehicle_id", "repair_step"], "left").select(
         "run_id", "vehicle_id", "repair_step", F.coalesce("readouts", zero).alias("readouts"),
         F.coalesce("alarms", zero).alias("alarms"), "first_alarm", (F.col("repair_step") - F.col("first_alarm")).alias("lead"))
+
+
+def alarm_log(scores: DataFrame, thresholds: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """One row per unbroken series of a truck's successive readouts at or above its run's threshold.
+
+    ``scores`` has one risk per (run, truck, time).  ``open`` tells that no later readout has ended the alarm.
+    """
+    truck = ["run_id", "vehicle_id"]
+    cut = F.broadcast(thresholds.select("run_id", "threshold"))                # one row per run
+    rows = scores.join(cut, "run_id").select(*truck, "time_step", "risk", (F.col("risk") < F.col("threshold")).cast("int").alias("quiet"))
+    # Readouts of one alarm have the same number of quiet ones before them.
+    numbered = positions(rows, truck, [F.col("time_step")], position="_n", sums=("quiet",), hot_rows=hot_rows)
+    last = rows.groupBy(*truck).agg(F.max("time_step").alias("_end"))
+    series = numbered.filter("quiet = 0").groupBy(*truck, "quiet_cum").agg(
+        F.min("time_step").alias("first_step"), F.max("time_step").alias("last_step"),
+        F.count(F.lit(1)).alias("readouts"), F.max("risk").alias("peak_risk"))
+    return series.join(last, truck).select(
+        *truck, "first_step", "last_step", "readouts", "peak_risk", (F.col("last_step") == F.col("_end")).alias("open"))
+
+
+def inspection_backtest(scores: DataFrame, repairs: DataFrame, period: int = 48, capacity: int = 40) -> DataFrame:
+    """Repairs found per (run, workshop capacity) had past rounds inspected the trucks of highest risk.
+
+    A round at each multiple T of ``period`` ranks the trucks scored in the period before it by their latest risk; a truck is due if it
+    is repaired in the period after it.  Rounds whose next period isn't over at the run's last score are left out.
+    Only each round's first ``capacity`` trucks are ranked; all others are just counted.
+    """
+    def period_end(t):
+        return (F.ceil(F.col(t) / period) * period).cast("bigint")
+
+    turn = ["run_id", "round"]
+    ends = F.broadcast(scores.groupBy("run_id").agg(F.max("time_step").alias("_end")))        # one row per run
+    latest = (scores.withColumn("round", period_end("time_step")).groupBy(*turn, "vehicle_id")
+              .agg(F.max(F.struct("time_step", "risk")).alias("_s")).join(ends, "run_id").filter(F.col("round") + period <= F.col("_end")))
+    filed = repairs.select("vehicle_id", (period_end("time_step") - period).alias("round"), F.lit(1).alias("due")).distinct()
+    trucks = (latest.select(*turn, "vehicle_id", F.col("_s.risk").alias("risk")).join(filed, ["vehicle_id", "round"], "left")
+              .withColumn("due", F.coalesce("due", F.lit(0))))
+    sizes = trucks.groupBy(*turn).agg(F.count(F.lit(1)).alias("ranked"), F.sum("due").alias("all_due"))
+    best = top_k(trucks, turn, [F.desc("risk"), F.asc("vehicle_id")], capacity)
+    hits = best.groupBy(*turn).agg(F.collect_list(F.when(F.col("due") == 1, F.col("rank"))).alias("hits"))
+    each = sizes.join(hits, turn).withColumn("capacity", F.explode(F.sequence(F.lit(1), F.lit(capacity))))
+    inspected = F.least(F.col("capacity").cast("bigint"), F.col("ranked"))
+    found = F.size(F.filter("hits", lambda r: r <= F.col("capacity"))).cast("bigint")
+    total = each.groupBy("run_id", "capacity").agg(
+        F.sum(inspected).alias("inspections"), F.sum(found).alias("found"),
+        F.sum(inspected * F.col("all_due") / F.col("ranked")).alias("_random"))
+    return total.select("run_id", "capacity", "inspections", "found", (F.col("found") * 100 / F.col("inspections")).alias("found_per_100"),
+                        (F.col("_random") * 100 / F.col("inspections")).alias("random_per_100"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prognos.operators import alarms, calibration, leaks, repairs
+from prognos.operators import alarms, calibration, drift, leaks, repairs
 from prognos.operators.labels import entity_labels, truck_labels
 from prognos.plans.evaluation import scored, thresholds
 from prognos.plans.features import feature_table
+from prognos.plans.labelling import fold_splits
+from prognos.plans.sqlparts import TEST_SCORES
 from prognos.session import store_dir
 from prognos.sources import stages, tables
 
@@ -68,3 +70,35 @@ def leak_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     trucks = entity_labels(readouts, labels).join(
         labels.groupBy("vehicle_id").agg(F.max("length_of_study_time_step").alias("study_length")), "vehicle_id")
     return leaks.leak_audit(feature_table(readouts), trucks, tables.feature_catalog(spark, source_dir))
+
+
+def inspection_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coming repairs that past inspection rounds would have found at each workshop capacity, against random inspection."""
+    return alarms.inspection_backtest(_test_scores(spark, source_dir), tables.repairs(spark, source_dir))
+
+
+INSPECTION_BACKTEST_SQL = f"""
+WITH s AS (SELECT *, max(time_step) OVER (PARTITION BY run_id) AS run_end FROM ({TEST_SCORES}) t),
+rounds AS (SELECT DISTINCT run_id, r.t * 48 AS round FROM s, range(0, 100000) r(t) WHERE r.t * 48 + 48 <= run_end),
+latest AS (
+  SELECT r.run_id, r.round, s.vehicle_id, s.risk FROM rounds r
+  JOIN s ON s.run_id = r.run_id AND s.time_step > r.round - 48 AND s.time_step <= r.round
+  QUALIFY row_number() OVER (PARTITION BY r.run_id, r.round, s.vehicle_id ORDER BY s.time_step DESC, s.risk DESC) = 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, round ORDER BY risk DESC, vehicle_id) AS place, count(*) OVER (PARTITION BY run_id, round) AS n,
+         CAST(EXISTS (SELECT 1 FROM component_repairs c WHERE c.vehicle_id = latest.vehicle_id
+                      AND c.time_step > latest.round AND c.time_step <= latest.round + 48) AS BIGINT) AS due
+  FROM latest)
+SELECT run_id, CAST(c.c AS INTEGER) AS capacity, count(*) FILTER (WHERE place <= c.c) AS inspections,
+       CAST(sum(due) FILTER (WHERE place <= c.c) AS BIGINT) AS found,
+       100.0 * sum(due) FILTER (WHERE place <= c.c) / count(*) FILTER (WHERE place <= c.c) AS found_per_100,
+       100.0 * sum(due * least(c.c, n)::DOUBLE / n) / count(*) FILTER (WHERE place <= c.c) AS random_per_100
+FROM ranked, range(1, 41) c(c) GROUP BY run_id, c.c
+"""
+
+
+def input_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feature, how far trucks that the model never trained on differ from its training trucks."""
+    latest = feature_table(tables.readouts(spark, source_dir), last_only=True)
+    names = [r["feature"] for r in tables.feature_catalog(spark, source_dir).orderBy("position").collect()]      # the model's inputs
+    return drift.input_drift(latest, fold_splits(spark, source_dir).filter("split = 'train'"), names)

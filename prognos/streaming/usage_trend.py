@@ -22,12 +22,10 @@ from pyspark.sql import types as T
 from prognos.operators import quality
 from prognos.plans.cleaning import latest_trend
 from prognos.session import store_dir
-from prognos.sources import buckets, stages
-from prognos.sources.tables import READOUTS_SCHEMA, nan_as_null, table_path
+from prognos.sources.tables import READOUTS_SCHEMA, nan_as_null
+from prognos.streaming.state import BUCKETS, BatchState, followed_source, stored
 
 TIMES = 5
-#: Trucks' states are small, so few buckets do; choose more for millions of trucks.
-BUCKETS = 32
 COUNTS_SCHEMA = "vehicle_id bigint, value double, n bigint"
 RECENT_SCHEMA = "vehicle_id bigint, time_step double, value double, n bigint"
 
@@ -41,7 +39,7 @@ RESULT_SCHEMA = T.StructType([
 
 def current_trend(spark: SparkSession, root: str) -> DataFrame:
     """The result table as of the last completed batch."""
-    return buckets.read(spark, buckets.open_listing(spark, root).folders("trend"), RESULT_SCHEMA)
+    return stored(spark, root, "trend", RESULT_SCHEMA)
 
 
 def _add_counts(known: DataFrame, rows: DataFrame) -> DataFrame:
@@ -70,27 +68,13 @@ def trends(counts: DataFrame, recent: DataFrame, hot_rows: int | None = None) ->
 def update_batch(batch: DataFrame, batch_id: int, root: str, counter: str = "s171_0", hot_rows: int | None = None,
                  bucket_count: int = BUCKETS) -> None:
     """Adds one micro-batch to the stored state and renews the trends of the buckets it touches; ``bucket_count`` counts for a new state only."""
-    spark = batch.sparkSession
-    listing = buckets.open_listing(spark, root, bucket_count)
-    if any(int(state) >= batch_id for state in listing.states("trend").values()):
-        return
     rows = nan_as_null(batch.select("vehicle_id", "time_step", F.col(counter).alias("value"))).persist()
-    touched = [r[0] for r in rows.select(buckets.bucket_of("vehicle_id", listing.buckets)).distinct().collect()]
-    states = {b: str(batch_id) for b in touched}
-
-    def renewed(table: str, schema, merged: DataFrame) -> DataFrame:
-        nonlocal listing
-        listing = listing.with_entries(buckets.write(merged, listing, table, "vehicle_id", states))
-        return buckets.read(spark, listing.folders(table, touched), schema)
-
-    def known(table: str, schema) -> DataFrame:
-        return buckets.read(spark, listing.folders(table, touched), schema)
-
-    if touched:
-        counts = renewed("counts", COUNTS_SCHEMA, _add_counts(known("counts", COUNTS_SCHEMA), rows))
-        recent = renewed("recent", RECENT_SCHEMA, _add_recent(known("recent", RECENT_SCHEMA), rows))
-        renewed("trend", RESULT_SCHEMA, trends(counts, recent, hot_rows).select(*RESULT_SCHEMA.fieldNames()))
-        buckets.commit(spark, listing)
+    state = BatchState(rows, batch_id, root, bucket_count)
+    if state.states:
+        counts = state.renew("counts", COUNTS_SCHEMA, _add_counts(state.known("counts", COUNTS_SCHEMA), rows))
+        recent = state.renew("recent", RECENT_SCHEMA, _add_recent(state.known("recent", RECENT_SCHEMA), rows))
+        state.renew("trend", RESULT_SCHEMA, trends(counts, recent, hot_rows).select(*RESULT_SCHEMA.fieldNames()))
+        state.commit()
     rows.unpersist()
 
 
@@ -108,16 +92,8 @@ def start_usage_trend(spark: SparkSession, source: str, root: str, max_files_per
 
 
 def streaming_usage_trend(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
-    """Runs the stream over the readouts until all available input is processed; returns the result table.
-
-    A folder of readouts is followed: later runs read the files added since.  A table stored as one file can only be replaced
-    as a whole, so each state of that file has a stream of its own.
-    """
-    root = f"{store or store_dir(spark, source_dir)}/streaming_usage_trend"
-    source = table_path(source_dir, "operational_readouts")
-    p, fs = stages._fs(spark, source)
-    if not fs.getFileStatus(p).isDirectory():
-        root = f"{root}/{stages.inputs_tag(spark, [source])}"
-        source = source[:-1] + "[" + source[-1] + "]"                          # the stream reads a single file through a pattern
+    """Runs the stream over the readouts until all available input is processed; returns the result table."""
+    source, root = followed_source(spark, source_dir, "operational_readouts",
+                                   f"{store or store_dir(spark, source_dir)}/streaming_usage_trend")
     start_usage_trend(spark, source, root).awaitTermination()
     return current_trend(spark, root)

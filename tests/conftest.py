@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 SOURCE_TABLES = ("operational_readouts", "time_to_event", "specifications", "risk_scores",
-                 "attributions", "search_trials", "feature_catalog")
+                 "attributions", "search_trials", "feature_catalog", "component_repairs")
 
 
 def data_root() -> str:

@@ -8,7 +8,7 @@ import os
 import pandas as pd
 import pytest
 
-from prognos.operators import alarms, calibration, leaks, repairs
+from prognos.operators import alarms, calibration, drift, leaks, repairs
 from prognos.plans import upkeep
 from tests.conftest import data_root
 
@@ -128,3 +128,34 @@ def test_calibrated_risk_follows_validation_failures(spark):
     got = [(r[0], r[1], r[2], r[3], round(r[4], 9)) for r in calibration.calibrate_risk(scored).orderBy("risk").collect()]
     assert got == [("a", 0.05, 1, 0, 0.0), ("a", 0.25, 2, 1, 0.5), ("a", 0.35, 1, 1, 0.75), ("a", 0.9, 1, 1, 1.0)]
     assert calibration.calibrate_risk(scored.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("hot_rows", [None, 3])
+def test_alarm_log(spark, hot_rows):
+    risks = {1: (0.6, 0.7, 0.2, 0.9, 0.5), 2: (0.1, 0.5), 3: (0.4, 0.49)}
+    scores = spark.createDataFrame([("a", v, float(t + 1), r) for v, rs in risks.items() for t, r in enumerate(rs)] + [("b", 1, 1.0, 1.0)],
+                                   "run_id string, vehicle_id long, time_step double, risk double")
+    cut = spark.createDataFrame([("a", 0.5)], "run_id string, threshold double")
+    assert rows(alarms.alarm_log(scores, cut, hot_rows)) == [
+        ("a", 1, 1.0, 2.0, 2, 0.7, False), ("a", 1, 4.0, 5.0, 2, 0.9, True), ("a", 2, 2.0, 2.0, 1, 0.5, True)]
+
+
+def test_inspection_backtest_uses_only_earlier_scores(spark):
+    # Truck 1 leads at 48 by its latest score; truck 3 is scored too late for that round, and no round follows 96 - 48.
+    scores = spark.createDataFrame([("a", "test", v, t, r, 0) for v, t, r in (
+        (1, 10.0, 0.1), (1, 48.0, 0.9), (2, 30.0, 0.5), (4, 30.0, 0.5), (3, 49.0, 1.0), (2, 96.0, 0.9))], SCORE)
+    filed = spark.createDataFrame([(1, 2, 48.5), (2, 2, 96.0), (3, 1, 48.0), (4, 3, 90.0)], REPAIR)
+    got = {r["capacity"]: tuple(r)[2:] for r in alarms.inspection_backtest(scores, filed, capacity=4).collect()}
+    assert got[1] == (1, 0, 0.0, pytest.approx(100 / 3))
+    assert got[2] == (2, 1, 50.0, pytest.approx(100 / 3))
+    assert got[3] == got[4] == (3, 1, pytest.approx(100 / 3), pytest.approx(100 / 3))
+
+
+def test_input_drift(spark):
+    latest = spark.createDataFrame([(i, float(v) if v else None, 1.0, None) for i, v in enumerate((1, 2, 3, 4, 3, 4, None))],
+                                   "vehicle_id long, x double, flat double, gone double")
+    trained = spark.createDataFrame([(i,) for i in range(4)], "vehicle_id long")
+    assert rows(drift.input_drift(latest, trained, ["x", "flat", "gone"])) == [
+        ("flat", 0.0, 0.0, 0.0), ("gone", 1.0, 1.0, None), ("x", 0.0, 1 / 3, 0.5)]
+    assert rows(drift.input_drift(latest, trained.limit(0), ["flat"])) == [("flat", None, 0.0, None)]
+    assert rows(drift.input_drift(latest.limit(0), trained, ["flat"])) == [("flat", None, None, None)]
