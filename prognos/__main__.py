@@ -1,6 +1,6 @@
 """Command line: ``python -m prognos <job> <source_dir> [--rows N]``, or this file given to ``spark-submit``.
 
-Runs one job of ``prognos.plans`` (or the streaming trend) against a source
+Runs one job of ``prognos.plans`` or ``prognos.streaming`` against a source
 folder and prints the first rows of its result.
 """
 
@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import argparse
 
-from prognos.plans import cleaning, evaluation, explaining, features, ingest, labelling, pipeline, reporting, training, upkeep
+from prognos.plans import (cleaning, evaluation, explaining, feature_store, features, ingest, labelling, pipeline, reporting, training,
+                           upkeep, validation)
 from prognos.session import build_session
-from prognos.streaming import usage_trend
+from prognos.streaming import risk_alarms, usage_trend
 
 MODULES = (cleaning, features, labelling, evaluation, reporting, ingest, training, explaining, pipeline, upkeep,
-           usage_trend)
+           feature_store, validation, usage_trend, risk_alarms)
 
 
 def find_job(name: str):
