@@ -70,22 +70,27 @@ def _as_number(df: DataFrame, name: str, parts: int) -> Column:
 
 
 def curve_positions(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
-    """``df`` plus ``curve``, the Hilbert index of its quantised ``dimensions``."""
+    """``df`` plus ``curve``, the Hilbert index of its quantised ``dimensions``.
+
+    A value's cell is the middle of the share of rows that it covers in its column's order.  A column of few values therefore
+    spreads over all cells, too, and shards can be skipped by it as well as by any other.  An input column ``curve`` is replaced.
+    """
     numbers = df.select("*", *[_as_number(df, c, 1 << bits).alias(f"_d{i}") for i, c in enumerate(dimensions)])
     steps = [k / (1 << bits) for k in range(1, 1 << bits)]
     cuts = numbers.agg(*[F.percentile_approx(f"_d{i}", steps, 10_000).alias(f"c{i}") for i in range(len(dimensions))]).collect()[0]
-    bounds = [np.unique(np.array(c if c is not None else [], dtype=float)) for c in cuts]
+    bounds = [np.array(c if c is not None else [], dtype=float) for c in cuts]       # a frequent value fills several cuts
 
     @F.pandas_udf("bigint")
     def curve(cols: pd.DataFrame) -> pd.Series:
-        cells = np.column_stack([np.searchsorted(b, cols.iloc[:, i].to_numpy(dtype=float), side="right") for i, b in enumerate(bounds)])
+        values = [cols.iloc[:, i].to_numpy(dtype=float) for i in range(len(bounds))]
+        cells = np.column_stack([(np.searchsorted(b, v, side="left") + np.searchsorted(b, v, side="right")) // 2 for b, v in zip(bounds, values)])
         return pd.Series(hilbert_index(cells, bits))
 
     return numbers.withColumn("curve", curve(F.struct(*[f"_d{i}" for i in range(len(dimensions))]))).drop(
         *[f"_d{i}" for i in range(len(dimensions))])
 
 
-def number_rows(df: DataFrame, *order: str) -> tuple[DataFrame, int]:
+def number_rows(df: DataFrame, *order: str, position: str = "position") -> tuple[DataFrame, int]:
     """(``df`` plus ``position`` from 0 in ``order``, number of rows), from one distributed sort."""
     checkpoint_dir(df.sparkSession)
     # The generated id holds the partition above bit 33 and the row's place in it below.
@@ -95,7 +100,7 @@ def number_rows(df: DataFrame, *order: str) -> tuple[DataFrame, int]:
     starts = np.concatenate(([0], np.cumsum([r["count"] for r in sizes]))).tolist()
     before = df.sparkSession.createDataFrame([(r["part"], int(s)) for r, s in zip(sizes, starts)], "_part bigint, _before bigint")
     numbered = placed.join(F.broadcast(before), part == F.col("_part")).withColumn(
-        "position", F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)))
+        position, F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)))
     return numbered.drop("_at", "_part", "_before"), int(starts[-1])
 
 
@@ -103,19 +108,27 @@ def assign_shards(df: DataFrame, dimensions: list[str], shards: int = 40, tie_br
     """``df`` plus ``curve``, ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
 
     Row counts of any two shards differ by one at most; with fewer rows than shards the last ones stay empty.
-    ``tie_break`` columns order rows of one curve cell.  NULLs sort first in every dimension.
+    ``tie_break`` columns order rows of one curve cell.  NULLs sort first in every dimension.  Input columns
+    named like the added ones are replaced; all others are kept.
     """
-    numbered, n = number_rows(curve_positions(df, dimensions), "curve", *tie_break)
+    free = df.drop(*({"curve", "shard", "slot"} - {*dimensions, *tie_break}))
+    numbered, n = number_rows(curve_positions(free, dimensions), "curve", *tie_break, position="_position")
     small, longer = divmod(n, shards)                  # the first `longer` shards take one row more
     edge = longer * (small + 1)
-    p = F.col("position")
+    p = F.col("_position")
     whole = lambda rows, size: (rows - F.pmod(rows, F.lit(size))) / size
     shard = F.when(p < edge, whole(p, small + 1)).otherwise(whole(p - edge, max(1, small)) + longer).cast("int")
     start = F.when(F.col("shard") < longer, F.col("shard").cast("bigint") * (small + 1)).otherwise(
         F.lit(edge) + (F.col("shard") - longer).cast("bigint") * small)
-    return numbered.withColumn("shard", shard).withColumn("slot", p - start).drop("position")
+    return numbered.withColumn("shard", shard).withColumn("slot", p - start).drop("_position")
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Writes one folder per shard, rows in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str, files: int | None = None) -> None:
+    """Writes one folder per shard, rows in slot order.
+
+    ``files`` tasks (the session's number of shuffle partitions by default) write about equal runs of rows, so a large shard
+    becomes several files, each a range of slots.
+    """
+    order = ["shard", "slot"]
+    dealt = sharded.repartitionByRange(files, *order) if files else sharded.repartitionByRange(*order)
+    dealt.sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)
