@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from prognos.llm.license_texts import TEXTS
 from prognos.llm.words import ALNUM, as_bytes, chunks, split_words
 
+#: Label of a notice that reserves all rights: it tells who owns a text, but licenses nothing.
+RESERVED = "copyright-notice"
 #: Phrases whose consecutive words name a licence family.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -91,7 +93,7 @@ TEMPLATES = {
     "BSD-2-Clause-text": _BSD + _BSD_DISCLAIMER,
     "BSD-3-Clause-text": _BSD + _BSD_NAMES + _BSD_DISCLAIMER,
     **TEXTS,
-    "copyright-notice": "copyright [[c]] <<2>> by <<4>> all rights reserved",
+    RESERVED: "copyright [[c]] <<2>> by <<4>> all rights reserved",
 }
 
 

@@ -89,10 +89,14 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Licence phrases and accepted licence templates of every document."""
+    """Licence phrases and accepted licence templates of every document.
+
+    ``score`` is 1 for an accepted licence, 0.5 for a phrase only, 0.25 for a mere notice of reserved rights.
+    """
     found = licenses.scan(documents(spark, source_dir))
     joined = lambda c: F.array_join(F.array_sort(F.array_distinct(c)), ",")
-    score = F.when(F.size("template_labels") > 0, 1.0).when(F.col("n_phrases") > 0, 0.5).otherwise(0.0)
+    granted = F.size(F.array_remove("template_labels", licenses.RESERVED)) > 0
+    score = F.when(granted, 1.0).when(F.col("n_phrases") > 0, 0.5).when(F.size("template_labels") > 0, 0.25).otherwise(0.0)
     return found.select(F.col("id").alias("doc_id"), "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
                         joined(F.col("phrase_labels")).alias("base_labels"),
                         joined(F.concat("phrase_labels", "template_labels")).alias("labels"), score.alias("score"))

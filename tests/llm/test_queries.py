@@ -139,3 +139,12 @@ def test_license_phrases(spark, folder, texts):
         assert (r["first_word"], r["last_word"]) == ((min(starts), max(starts)) if starts else (None, None))
         assert r["base_labels"] == ",".join(sorted({label for _, label in places})) and 0 <= r["score"] <= 1
         assert {label for _, label in places} <= set(r["labels"].split(","))
+
+
+def test_reserved_rights_are_no_license(spark, tmp_path):
+    notice = "Copyright (c) 2020 by Some Body all rights reserved"
+    texts = ["Licensed under the Apache License, Version 2.0. " + notice, "mit license " + notice, notice, "nothing"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = by_id(queries.license_labels(spark, str(tmp_path)))
+    assert [got[i]["score"] for i in range(4)] == [1.0, 0.5, 0.25, 0.0]
+    assert got[2]["labels"] == "copyright-notice"
