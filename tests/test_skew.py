@@ -127,3 +127,12 @@ def test_last_readouts_of_hot_trucks(spark, sf001):
         "vehicle_id", "time_step", "s171_0", "s171_0_rolling_mean", "s171_0_delta", "readout_count").fillna(-1).collect())
     assert rounded(plain) == rounded(split)
     assert plain.count() == readouts.select("vehicle_id").distinct().count()
+
+
+def test_more_rows_make_more_tasks_not_larger_ones(spark):
+    rows = spark.range(1000).selectExpr("id % 97 AS truck", "id AS time_step")
+    dealt = O.dealt(rows, ["truck"], task_rows=100)
+    assert dealt.rdd.getNumPartitions() == 16
+    parts = dealt.groupBy("truck").agg(F.count_distinct(F.spark_partition_id()).alias("parts"), F.count("*").alias("n")).collect()
+    assert {r["parts"] for r in parts} == {1} and sum(r["n"] for r in parts) == 1000
+    assert O.dealt(rows, ["truck"], task_rows=1000) is rows
