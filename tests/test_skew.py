@@ -59,6 +59,17 @@ def test_rolling_windows_hot_path(readouts, block):
     assert_same_rows(hot.select(*base.columns), _rows(base), tol=1e-12)
 
 
+def test_no_task_windows_a_truck_of_very_many_readouts(spark):
+    n = 2 * O.TASK_ROWS + 10_000
+    rows = spark.range(n).selectExpr("7L AS vehicle_id", "CAST(id AS DOUBLE) AS time_step", "CAST(id * id % 1000 AS DOUBLE) AS c")
+    framed = S.rolling_frame(rows, [S.Rolling("c", std=False)], [S.Key("time_step")])
+    per_task = [r["count"] for r in framed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == n and max(per_task) <= O.TASK_ROWS
+    value = [i * i % 1000 for i in range(n)]
+    got = {r["time_step"]: (r["c_rolling_mean"], r["c_delta"]) for r in framed.collect()}
+    assert all(got[i] == (sum(value[i - 4: i + 1]) / 5, value[i] - value[i - 1]) for i in range(4, n))
+
+
 def test_order_series_hot_path(readouts):
     base = S.order_series(readouts)
     hot = S.order_series(readouts, hot_rows=HOT)
@@ -133,6 +144,6 @@ def test_more_rows_make_more_tasks_not_larger_ones(spark):
     rows = spark.range(1000).selectExpr("id % 97 AS truck", "id AS time_step")
     dealt = O.dealt(rows, ["truck"], task_rows=100)
     assert dealt.rdd.getNumPartitions() == 16
-    parts = dealt.groupBy("truck").agg(F.count_distinct(F.spark_partition_id()).alias("parts"), F.count("*").alias("n")).collect()
+    parts = dealt.withColumn("part", F.spark_partition_id()).groupBy("truck").agg(F.count_distinct("part").alias("parts"), F.count("*").alias("n")).collect()
     assert {r["parts"] for r in parts} == {1} and sum(r["n"] for r in parts) == 1000
     assert O.dealt(rows, ["truck"], task_rows=1000) is rows
