@@ -15,6 +15,7 @@ from prognos.operators import quality as Q
 from prognos.operators import reports as R
 from prognos.operators import series as S
 from prognos.operators.labels import truck_labels
+from prognos.plans import features
 from prognos.plans.features import feature_table
 from prognos.sources import tables
 from tests.conftest import assert_same_rows
@@ -87,6 +88,10 @@ def test_feature_table_hot_path(readouts):
     assert_same_rows(hot, _rows(base), tol=1e-9)
 
 
+def test_histogram_drift_hot_path(spark, sf001):
+    assert_same_rows(features.histogram_drift(spark, sf001, hot_rows=HOT), _rows(features.histogram_drift(spark, sf001)), tol=1e-9)
+
+
 def test_positions_sums_match_window(spark):
     df = spark.range(0, 500).select((F.col("id") % 3).alias("g"), (F.col("id") * 7 % 101).alias("v"),
                                     F.col("id").alias("w"))
