@@ -92,6 +92,10 @@ def test_histogram_drift_hot_path(spark, sf001):
     assert_same_rows(features.histogram_drift(spark, sf001, hot_rows=HOT), _rows(features.histogram_drift(spark, sf001)), tol=1e-9)
 
 
+def test_histogram_features_hot_path(spark, sf001):
+    assert_same_rows(features.histogram_features(spark, sf001, hot_rows=HOT), _rows(features.histogram_features(spark, sf001)), tol=1e-9)
+
+
 def test_positions_sums_match_window(spark):
     df = spark.range(0, 500).select((F.col("id") % 3).alias("g"), (F.col("id") * 7 % 101).alias("v"),
                                     F.col("id").alias("w"))
