@@ -77,7 +77,7 @@ def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def backoff_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mean stupid-backoff log score of every document against the whole corpus."""
+    """Mean stupid-backoff log score of every document against all other documents."""
     return backoff.score(documents(spark, source_dir)).withColumnRenamed("id", "doc_id")
 
 

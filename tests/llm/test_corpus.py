@@ -173,23 +173,34 @@ def test_packing_places_every_piece_once(spark, texts, tokenizer):
 
 @pytest.mark.parametrize("share,min_count", [(1e-6, 2), (0.02, 2), (1.0, 2), (0.02, 1), (0.02, 5)])
 def test_backoff_scores_match_counting_by_hand(spark, texts, share, min_count):
-    texts = [*texts, "rare1 rare2 of rare1 rare2", "rare3 of once1 once2", "the rare3 rare1 rare2"]
+    texts = [*texts, "rare1 rare2 of rare1 rare2", "rare3 of once1 once2", "the rare3 rare1 rare2", "many few " * 300 + "few", "few many few"]
     words = [(t or "").encode().lower().split() for t in texts]
     one, two = Counter(w for d in words for w in d), Counter(p for d in words for p in zip(d, d[1:]))
     total = sum(one.values())
 
-    def log(a, b):
-        return math.log(two[a, b] / one[a] if two[a, b] >= min_count else 0.4 * one[b] / total)
+    def logs(d):
+        mine, own = Counter(d), Counter(zip(d, d[1:]))           # a text doesn't vouch for itself
+        for a, b in zip(d, d[1:]):
+            n = two[a, b] - own[a, b]
+            yield math.log(n / (one[a] - mine[a]) if n >= min_count else 0.4 * max(1, one[b] - mine[b]) / total)
 
     got = {r["id"]: r for r in backoff.score(corpus(spark, texts), min_share=share, min_count=min_count).collect()}
     for i, d in enumerate(words):
         assert got[i]["n_pairs"] == max(0, len(d) - 1)
         if len(d) > 1:
-            assert got[i]["log_score"] == pytest.approx(sum(map(log, d, d[1:])) / (len(d) - 1))
+            assert got[i]["log_score"] == pytest.approx(sum(logs(d)) / (len(d) - 1))
         else:
             assert got[i]["log_score"] is None
 
 
+def test_a_pair_counts_if_one_other_text_has_it_once(spark):
+    # Made-up texts: the first two share one pair, the third is junk that only repeats itself.
+    got = {r["id"]: r["log_score"] for r in backoff.score(corpus(spark, ["red kite", "a red kite", "xq zv xq zv xq zv"])).collect()}
+    assert got[0] == pytest.approx(0)                            # after its only other "red" comes "kite"
+    assert got[1] == pytest.approx(math.log(0.4 * 1 / 11) / 2)
+    assert got[2] == pytest.approx(math.log(0.4 * 1 / 11))
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((40, 32))
